@@ -190,3 +190,8 @@ def classify_ref(raw: ColumnOrName) -> tuple[Column, Column]:
     ref = F.when(is_handle | is_id, s).otherwise(F.concat(F.lit("@"), s))
     ref_type = F.when(is_id, F.lit("id")).otherwise(F.lit("handle"))
     return ref, ref_type
+
+
+def concat_text(value: ColumnOrName, suffix: str) -> Column:
+    """``value`` followed by the literal ``suffix``."""
+    return F.concat(_col(value), F.lit(suffix))
