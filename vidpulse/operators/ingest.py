@@ -156,12 +156,12 @@ def pick_thumbnails(final: DataFrame) -> DataFrame:
     """Chosen thumbnail of every item of final ok channel and videos responses."""
     def items(kind: str, schema: str) -> DataFrame:
         b = ok_bodies(final, kind, schema)
-        return b.select("kind", "sync_id", "seq", F.posexplode("_b.items").alias("_p", "_i"))
-    both = items("channel", schemas.CHANNEL_BODY).unionByName(items("videos", schemas.VIDEOS_BODY))
-    return both.select("kind", "sync_id", "seq", (F.col("_p") + 1).cast("int").alias("item"),
-                       F.col("_i.id").alias("entity_id"),
-                       C.pick_thumbnail(F.col("_i.snippet.thumbnails.high.url"),
-                                        F.col("_i.snippet.thumbnails.default.url")).alias("thumbnail_url"))
+        exploded = b.select("kind", "sync_id", "seq", F.posexplode("_b.items").alias("_p", "_i"))
+        return exploded.select("kind", "sync_id", "seq", (F.col("_p") + 1).cast("int").alias("item"),
+                               F.col("_i.id").alias("entity_id"),
+                               C.pick_thumbnail(F.col("_i.snippet.thumbnails.high.url"),
+                                                F.col("_i.snippet.thumbnails.default.url")).alias("thumbnail_url"))
+    return items("channel", schemas.CHANNEL_BODY).unionByName(items("videos", schemas.VIDEOS_BODY))
 
 
 def playlist_page_ids(final: DataFrame) -> DataFrame:
