@@ -27,7 +27,7 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
         path = os.path.join(root, f"{name}.parquet")
         if glob.glob(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm_value(v):

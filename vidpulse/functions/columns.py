@@ -133,8 +133,8 @@ def compact_count(n: ColumnOrName) -> Column:
         return F.concat(num, F.lit(unit))
 
     label = v.cast("string")
-    # Build from the largest unit down so the first true branch wins.
-    for i in range(len(COUNT_UNITS) - 1, -1, -1):
+    # Wrap from the smallest unit up, so the largest unit's test is checked first.
+    for i in range(len(COUNT_UNITS)):
         power, unit = COUNT_UNITS[i]
         here = scaled(power)
         if i + 1 < len(COUNT_UNITS):
@@ -160,15 +160,17 @@ def fixed_decimals(x: ColumnOrName, places: int) -> Column:
 # ---------------------------------------------------------------- search patterns
 
 def like_pattern(q: ColumnOrName) -> Column:
-    """A search text as a LIKE pattern with backslash escapes Spark accepts.
+    """A search text as a LIKE pattern matching any text that contains it.
 
     ``%`` and ``_`` stay wildcards and ``\\%``, ``\\_``, ``\\\\`` stay escaped. A
     backslash before any other character only makes that character literal, so
-    it is dropped; a lone trailing backslash becomes a literal backslash.
+    it is dropped (Spark rejects it); a lone trailing backslash becomes a
+    literal backslash. The result is wrapped in ``%`` on both sides.
     """
     t = F.regexp_replace(_col(q), r"(\\[\\%_])|\\(.)", "$1$2")
     lone_tail = t.rlike(r"(?s)^(?:[^\\]|\\.)*\\$")
-    return F.when(lone_tail, F.concat(t, F.lit("\\"))).otherwise(t)
+    body = F.when(lone_tail, F.concat(t, F.lit("\\"))).otherwise(t)
+    return F.concat(F.lit("%"), body, F.lit("%"))
 
 
 def ilike_column(text: ColumnOrName, pattern: ColumnOrName) -> Column:

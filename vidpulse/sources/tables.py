@@ -14,8 +14,8 @@ from vidpulse import schemas
 
 # DDL defaults applied to columns that may be absent or null in older rows.
 DEFAULTS = {
-    "channels": {"is_my_channel": F.lit(False)},
-    "videos": {"duration_seconds": F.lit(0), "is_deleted": F.lit(False)},
+    "channels": {"is_my_channel": False},
+    "videos": {"duration_seconds": 0, "is_deleted": False},
 }
 
 
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def with_defaults(df: DataFrame, name: str) -> DataFrame:
     """Replace nulls in defaulted columns by the DDL default of table ``name``."""
-    fixes = {c: F.coalesce(F.col(c), d) for c, d in DEFAULTS.get(name, {}).items()}
+    fixes = {c: F.coalesce(F.col(c), F.lit(d)) for c, d in DEFAULTS.get(name, {}).items()}
     return df.withColumns(fixes) if fixes else df
 
 
@@ -73,8 +73,9 @@ def write_readings(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_readings(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read back a reading table written by :func:`write_readings`."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """Read back a reading table written by :func:`write_readings` (without the date column)."""
+    schema = schemas.TABLES[name]
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_dimension(df: DataFrame, path: str, mode: str = "overwrite") -> None:
