@@ -69,20 +69,22 @@ def prior_max(
     same shuffle. The result keeps all input columns plus ``out``.
     """
     cols = df.columns
-    parted = with_splits(df, key, order, rows_per_split).repartition(key, _SPLIT)
+    tagged = with_splits(df, key, order, rows_per_split).withColumn("_v", value)
+    parted = tagged.repartition(key, _SPLIT)
     if distinct:
         # Duplicates share key and order, hence the split: the partitioning above
         # already co-locates them, so this adds no shuffle.
         parted = parted.distinct()
-    parted = parted.withColumn("_v", value)
 
     w = Window.partitionBy(key, _SPLIT).orderBy(F.col(order))
     w = w.rangeBetween(Window.unboundedPreceding, -1) if strict_range else \
         w.rowsBetween(Window.unboundedPreceding, -1)
     inside = parted.withColumn("_in", F.max("_v").over(w))
 
-    # Carry the max of all earlier splits of hot keys into each split.
-    summary = (inside.filter(F.col(_SPLIT) > 0)
+    # Carry the max of all earlier splits of hot keys into each split. Only hot
+    # keys' rows take part, and they are combined per task before the shuffle;
+    # copies do not change a maximum, so no deduplication is needed here.
+    summary = (tagged.filter(F.col(_SPLIT) > 0)
                      .groupBy(key, _SPLIT).agg(F.max("_v").alias("_m")))
     carry = summary.withColumn(
         "_before",
