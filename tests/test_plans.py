@@ -53,5 +53,8 @@ def test_top_k_is_limited_before_the_shuffle(spark):
 
 def test_as_of_join_shuffles_the_readings_once(spark):
     plan = plan_text(series.view_deltas(spark, data_root("sf0.001")))
-    big = [line for line in plan.splitlines() if "Exchange hashpartitioning(video_id" in line and "_split" in line]
-    assert len(big) == 1, plan
+    # One full repartition on (video, split); the hot-split summary shuffles partial maxima only.
+    full = [line for line in plan.splitlines() if "Exchange hashpartitioning(video_id" in line
+            and "_split" in line and "REPARTITION_BY_COL" in line]
+    assert len(full) == 1, plan
+    assert "partial_max" in plan
