@@ -188,7 +188,7 @@ LABEL_SQL = """
 CASE WHEN status IN (403, 429) AND (contains(body, 'quotaExceeded') OR contains(body, 'dailyLimitExceeded'))
        THEN 'quota'
      WHEN status <> 200 THEN 'error'
-     WHEN NOT coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) THEN 'malformed'
+     WHEN NOT (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) THEN 'malformed'
      ELSE 'ok' END
 """
 
@@ -198,7 +198,7 @@ SELECT sync_id, kind, seq, attempt, status, {LABEL_SQL} AS label FROM ({DISTINCT
 
 FINAL_ATTEMPTS_SQL = f"""
 SELECT sync_id, kind, seq, count(*) OVER (PARTITION BY sync_id, kind, seq) AS attempts, attempt, status,
-       {LABEL_SQL} AS label, body, collected_at, channel_ref
+       {LABEL_SQL} AS label, CASE WHEN {LABEL_SQL} = 'ok' THEN body END AS body, collected_at, channel_ref
 FROM ({DISTINCT_ATTEMPTS_SQL})
 QUALIFY row_number() OVER (PARTITION BY sync_id, kind, seq ORDER BY attempt DESC) = 1
 """

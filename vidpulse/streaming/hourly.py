@@ -55,24 +55,28 @@ def _hour(micros: int) -> int:
     return (micros // 3_600_000_000) % 24
 
 
-def _contributions(video_id: str, t: list[int], ids: list[int], views: list[int],
+def _contributions(t: list[int], ids: list[int], views: list[int],
                    base: tuple[int, int, int] | None) -> list[int]:
-    """Delta of each buffered reading against its strictly earlier predecessor (_NONE if none)."""
-    order = sorted(range(len(t)), key=lambda i: (t[i], ids[i]))
+    """Delta of each buffered reading against its strictly earlier predecessor.
+
+    The predecessor is the latest reading (by time, then id) of the previous
+    distinct time, or ``base``; readings tied in time share it. Returns the
+    delta when it is >= 0, ``_NONE`` without predecessor and ``_NONE - 1``
+    for a negative delta (known, but no contribution).
+    """
+    if not t:
+        return []
+    frame = pd.DataFrame({"t": t, "id": ids, "v": views, "pos": range(len(t))}).sort_values(["t", "id"])
+    last_at_time = frame.groupby("t", sort=True)["v"].last()
+    prev_view = last_at_time.shift(1)
+    if base is not None:
+        prev_view.iloc[0] = base[2]
+    pred = frame["t"].map(prev_view)
+    delta = frame["v"] - pred
+    code = delta.where(delta >= 0, _NONE - 1).where(pred.notna(), _NONE)
     out = [_NONE] * len(t)
-    prev_group_last: tuple[int, int, int] | None = base
-    i = 0
-    while i < len(order):
-        j = i
-        while j < len(order) and t[order[j]] == t[order[i]]:
-            j += 1
-        for k in order[i:j]:
-            if prev_group_last is not None:
-                d = views[k] - prev_group_last[2]
-                out[k] = d if d >= 0 else _NONE - 1  # negative: no contribution, but known
-        last = order[j - 1]
-        prev_group_last = (t[last], ids[last], views[last])
-        i = j
+    for pos, c in zip(frame["pos"].tolist(), code.astype("int64").tolist()):
+        out[pos] = c
     return out
 
 
@@ -100,7 +104,7 @@ def update_video(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             ids.append(int(rid))
             views.append(int(v))
             emitted.append(_NONE)
-    fresh = _contributions(video_id, t, ids, views, base)
+    fresh = _contributions(t, ids, views, base)
     rows: dict[int, list[int]] = {}
     for i in range(len(t)):
         old, new = emitted[i], fresh[i]
@@ -117,7 +121,8 @@ def update_video(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         emitted[i] = new
     # Readings older than the watermark are final: keep only the newest as baseline.
     keep = [i for i in range(len(t)) if watermark_us <= 0 or t[i] >= watermark_us]
-    final = [i for i in range(len(t)) if i not in set(keep)]
+    kept = set(keep)
+    final = [i for i in range(len(t)) if i not in kept]
     if final:
         last = max(final, key=lambda i: (t[i], ids[i]))
         if base is None or (t[last], ids[last]) > (base[0], base[1]):
