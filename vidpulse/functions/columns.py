@@ -173,6 +173,20 @@ def like_pattern(q: ColumnOrName) -> Column:
     return F.concat(F.lit("%"), body, F.lit("%"))
 
 
+# An unescaped % or _ (preceded by an even number of backslashes).
+WILDCARD = r"(?s)(^|[^\\])(\\\\)*[%_]"
+
+
+def like_literal(q: ColumnOrName) -> Column:
+    """The literal text a search means when it has no wildcard, else null.
+
+    Escapes are resolved (a backslash makes the next character literal), so
+    the match can be a plain substring test instead of a pattern match.
+    """
+    t = _col(q)
+    return F.when(~t.rlike(WILDCARD), F.regexp_replace(t, r"(?s)\\(.)", "$1"))
+
+
 def ilike_column(text: ColumnOrName, pattern: ColumnOrName) -> Column:
     """Case-insensitive LIKE of ``text`` against a per-row ``pattern`` column."""
     return F.ilike(_col(text), _col(pattern))

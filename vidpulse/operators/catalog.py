@@ -49,12 +49,30 @@ def filter_duration_class(videos: DataFrame, kind: str | None = None) -> DataFra
     return out
 
 
-def text_matches(q: Column) -> Column:
-    """Title or description matches search text ``q`` (null or '' matches everything)."""
-    pattern = C.like_pattern(q)
-    hit = F.coalesce(C.ilike_column("title", pattern), F.lit(False)) | \
-        F.coalesce(C.ilike_column("description", pattern), F.lit(False))
-    return q.isNull() | (q == "") | hit
+def with_search_terms(requests: DataFrame) -> DataFrame:
+    """Add each request's lower-cased LIKE pattern ``_pat`` and, without wildcards, literal ``_lit``."""
+    return (requests.withColumn("_pat", F.lower(C.like_pattern(F.col("q"))))
+                    .withColumn("_lit", F.lower(C.like_literal(F.col("q")))))
+
+
+def with_search_text(videos: DataFrame) -> DataFrame:
+    """Add lower-cased title ``_lt`` and description ``_ld``, computed once per video."""
+    return videos.withColumn("_lt", F.lower("title")).withColumn("_ld", F.lower("description"))
+
+
+def text_matches() -> Column:
+    """Title or description contains the request's search text (null or '' matches everything).
+
+    Case-insensitive; needs the columns of :func:`with_search_terms` and
+    :func:`with_search_text`. Plain text is a substring test; only texts with
+    ``%`` or ``_`` wildcards run a pattern match.
+    """
+    def hit(text: str) -> Column:
+        found = F.when(F.col("_lit").isNotNull(), F.col(text).contains(F.col("_lit"))) \
+                 .otherwise(F.like(F.col(text), F.col("_pat")))
+        return F.coalesce(found, F.lit(False))
+    q = F.col("q")
+    return q.isNull() | (q == "") | hit("_lt") | hit("_ld")
 
 
 def search_videos(requests: DataFrame, videos: DataFrame) -> DataFrame:
@@ -62,9 +80,9 @@ def search_videos(requests: DataFrame, videos: DataFrame) -> DataFrame:
 
     ``requests`` has ``request_id``, resolved ``channel_id`` and ``q``.
     """
-    r = requests.filter(F.col("channel_id").isNotNull()).select("request_id", "channel_id", "q")
-    return (r.join(videos, "channel_id")
-             .filter(text_matches(F.col("q"))))
+    r = with_search_terms(requests.filter(F.col("channel_id").isNotNull()).select("request_id", "channel_id", "q"))
+    v = with_search_text(videos.select("channel_id", "video_id", "title", "description"))
+    return r.join(v, "channel_id").filter(text_matches())
 
 
 def page_defaults(df: DataFrame) -> DataFrame:
@@ -92,10 +110,10 @@ def video_page(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     ``page``, ``page_size``. Ranks run over all matches of the request, so the
     page holds ranks ``(page-1)*size+1 .. page*size``.
     """
-    r = page_defaults(requests).filter(F.col("channel_id").isNotNull())
-    matched = (r.select("request_id", "channel_id", "q", "sort", "kind", "page", "page_size")
-                .join(catalog, "channel_id")
-                .filter(text_matches(F.col("q")) & kind_filter(F.col("kind")))
+    r = with_search_terms(page_defaults(requests).filter(F.col("channel_id").isNotNull())
+                          .select("request_id", "channel_id", "q", "sort", "kind", "page", "page_size"))
+    matched = (r.join(with_search_text(catalog), "channel_id")
+                .filter(text_matches() & kind_filter(F.col("kind")))
                 .withColumn("_k", sort_key(F.col("sort"))))
     ranked = grouped_positions(matched, ["request_id"], [F.col("_k"), F.col("video_id")], "rank")
     first = (F.col("page").cast("long") - 1) * F.col("page_size") + 1
@@ -108,10 +126,11 @@ def video_page(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def browse_page_counts(requests: DataFrame, videos: DataFrame) -> DataFrame:
     """Per request: matching videos and the pages they fill (at least one)."""
     r = page_defaults(requests)
-    matched = (r.filter(F.col("channel_id").isNotNull())
-                .select("request_id", "channel_id", "q", "kind")
-                .join(videos.select("channel_id", "title", "description", "duration_seconds"), "channel_id")
-                .filter(text_matches(F.col("q")) & kind_filter(F.col("kind")))
+    matched = (with_search_terms(r.filter(F.col("channel_id").isNotNull())
+                                 .select("request_id", "channel_id", "q", "kind"))
+                .join(with_search_text(videos.select("channel_id", "title", "description", "duration_seconds")),
+                      "channel_id")
+                .filter(text_matches() & kind_filter(F.col("kind")))
                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("_n")))
     total = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     return (r.select("request_id", "page", "page_size").join(matched, "request_id", "left")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.session import run_dir
+
 _PID = "_rank_pid"
 
 
@@ -32,8 +34,10 @@ def grouped_positions(df: DataFrame, group: list[str], order: list[Column], name
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    tagged = (df.repartitionByRange(n, *keys, *order)
-                .withColumn(_PID, F.spark_partition_id()))
+    # Both branches below must agree on which task holds each row. Range
+    # bounds are sampled per exchange, so the task id is stored as a column of
+    # a table written once to the shared folder, and both branches read it.
+    tagged = materialized(df.repartitionByRange(n, *keys, *order).withColumn(_PID, F.spark_partition_id()))
     piece = Window.partitionBy(_PID, *group).orderBy(*order)
     local = tagged.withColumn("_local", F.row_number().over(piece))
 
@@ -47,6 +51,16 @@ def grouped_positions(df: DataFrame, group: list[str], order: list[Column], name
                   .drop(_PID, "_local", "_carry"))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder below the shared folder and read back.
+
+    This cuts the lineage, and every later use reads the same rows.
+    """
+    path = run_dir(df.sparkSession, "positions")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered 1..k in ``name``.
 
