@@ -72,6 +72,25 @@ def daily_video_view_gain(deltas: DataFrame, videos: DataFrame) -> DataFrame:
                    .select("video_id", "day", "channel_id", "gain", "gains"))
 
 
+def video_gain_velocity(daily: DataFrame, trailing_days: int = 7) -> DataFrame:
+    """Per video, its latest day's gain against the mean daily gain of the ``trailing_days`` before.
+
+    Works on per-day rows (``daily_video_view_gain``), so no group is larger
+    than the number of days. Days without gains count as 0 in the mean;
+    ``ratio`` is null when that mean is 0.
+    """
+    num = F.unix_date("day")
+    trailing = Window.partitionBy("video_id").orderBy(num).rangeBetween(-trailing_days, -1)
+    newest = Window.partitionBy("video_id").orderBy(F.desc("day"))
+    scored = (daily.withColumn("_prior", F.coalesce(F.sum("gain").over(trailing), F.lit(0)))
+                   .withColumn("_r", F.row_number().over(newest))
+                   .filter(F.col("_r") == 1))
+    mean = F.col("_prior").cast("double") / F.lit(float(trailing_days))
+    return scored.select("video_id", "channel_id", F.col("day").alias("last_day"),
+                         F.col("gain").alias("last_gain"), mean.alias("trailing_mean"),
+                         F.when(mean > 0, F.col("gain") / mean).alias("ratio"))
+
+
 def window_gains(deltas: DataFrame, videos: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per known video, the gain of deltas whose later reading is in [as_of - days, as_of)."""
     end = F.lit(as_of).cast("timestamp")

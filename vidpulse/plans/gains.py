@@ -38,6 +38,12 @@ def daily_video_view_gain(spark: SparkSession, root: str) -> DataFrame:
     return gains.daily_video_view_gain(t.deltas(), t.videos)
 
 
+def video_gain_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per video, the latest day's gain against its trailing 7-day mean: videos taking off."""
+    t = Tables(spark, root)
+    return gains.video_gain_velocity(gains.daily_video_view_gain(t.deltas(), t.videos))
+
+
 def top_gaining_videos(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each channel's ten videos with the largest gain in the week before ``as_of``."""
     t = Tables(spark, root)
@@ -94,6 +100,16 @@ SELECT video_id, CAST(timezone('UTC', collected_at) AS DATE) AS day, any_value(c
 FROM ({CHANNEL_VIEW_GAINS_SQL}) GROUP BY 1, 2
 """
 
+VIDEO_GAIN_VELOCITY_SQL = f"""
+WITH d AS ({DAILY_VIDEO_VIEW_GAIN_SQL}),
+s AS (SELECT d.*, coalesce((SELECT sum(p.gain) FROM d p WHERE p.video_id = d.video_id
+                            AND p.day >= d.day - 7 AND p.day < d.day), 0) AS prior
+      FROM d QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY day DESC) = 1)
+SELECT video_id, channel_id, day AS last_day, gain AS last_gain, prior / 7.0 AS trailing_mean,
+       CASE WHEN prior > 0 THEN gain / (prior / 7.0) END AS ratio
+FROM s
+"""
+
 _WEEK_GAINS_SQL = f"""
 SELECT channel_id, video_id, sum(delta) AS gain FROM ({CHANNEL_VIEW_GAINS_SQL})
 WHERE collected_at >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' - INTERVAL 7 DAY
