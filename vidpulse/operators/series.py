@@ -125,7 +125,14 @@ def reading_history(readings: DataFrame, key: str, counters: list[str], limit: i
 
 
 def readings_per_day(vs: DataFrame) -> DataFrame:
-    """Per UTC day: exact distinct reading ids and approximate distinct videos (5% error)."""
-    return (vs.groupBy(C.utc_day("collected_at").alias("day"))
-              .agg(F.count_distinct("id").alias("readings"),
-                   F.approx_count_distinct("video_id", 0.02).alias("videos")))
+    """Per UTC day: exact distinct reading ids and approximate distinct videos (5% error).
+
+    Copies of a reading share its day and video, so one (day, id) grouping
+    removes them; the per-day counts then combine map-side, and the video
+    count is a HyperLogLog++ sketch (2% relative standard deviation).
+    """
+    per_reading = (vs.groupBy(C.utc_day("collected_at").alias("day"), "id")
+                     .agg(F.first("video_id").alias("video_id")))
+    return (per_reading.groupBy("day")
+                       .agg(F.count(F.lit(1)).alias("readings"),
+                            F.approx_count_distinct("video_id", 0.02).alias("videos")))

@@ -64,19 +64,20 @@ def _contributions(t: list[int], ids: list[int], views: list[int],
     delta when it is >= 0, ``_NONE`` without predecessor and ``_NONE - 1``
     for a negative delta (known, but no contribution).
     """
-    if not t:
-        return []
-    frame = pd.DataFrame({"t": t, "id": ids, "v": views, "pos": range(len(t))}).sort_values(["t", "id"])
-    last_at_time = frame.groupby("t", sort=True)["v"].last()
-    prev_view = last_at_time.shift(1)
-    if base is not None:
-        prev_view.iloc[0] = base[2]
-    pred = frame["t"].map(prev_view)
-    delta = frame["v"] - pred
-    code = delta.where(delta >= 0, _NONE - 1).where(pred.notna(), _NONE)
+    order = sorted(range(len(t)), key=lambda i: (t[i], ids[i]))
     out = [_NONE] * len(t)
-    for pos, c in zip(frame["pos"].tolist(), code.astype("int64").tolist()):
-        out[pos] = c
+    prev_view = base[2] if base is not None else None
+    i = 0
+    while i < len(order):
+        j = i
+        while j < len(order) and t[order[j]] == t[order[i]]:
+            j += 1
+        for k in order[i:j]:
+            if prev_view is not None:
+                d = views[k] - prev_view
+                out[k] = d if d >= 0 else _NONE - 1
+        prev_view = views[order[j - 1]]
+        i = j
     return out
 
 
