@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from compare import compare, data_root
+from compare import compare, data_root, duckdb_frame
 from vidpulse.plans import catalog, channels, gains, ingest, metrics, series
 
 MODULES = [series, gains, catalog, channels, metrics, ingest]
@@ -44,3 +44,14 @@ def test_core_job_equals_sql_at_sf001(spark, job, sql):
     root = data_root("sf0.01")
     ok, msg = compare(job(spark, root), root, sql)
     assert ok, msg
+
+
+def test_active_videos_within_five_percent(spark):
+    root = data_root("sf0.01")
+    got = {r.day: (r.readings, r.videos) for r in series.approx_active_videos(spark, root).collect()}
+    exact = duckdb_frame(root, series.EXACT_ACTIVE_VIDEOS_SQL)
+    want = {r.day: (r.readings, r.videos) for r in exact.itertuples()}
+    assert set(got) == set(want)
+    for day, (readings, videos) in want.items():
+        assert got[day][0] == readings
+        assert abs(got[day][1] - videos) <= 0.05 * videos

@@ -150,7 +150,7 @@ WHERE rank <= 100
 
 DEDUPE_SNAPSHOT_REPLAYS_SQL = DISTINCT_READINGS_SQL
 
-APPROX_ACTIVE_VIDEOS_SQL = """
+EXACT_ACTIVE_VIDEOS_SQL = """
 SELECT CAST(timezone('UTC', collected_at) AS DATE) AS day, count(DISTINCT id) AS readings,
        count(DISTINCT video_id) AS videos
 FROM video_snapshots GROUP BY 1
