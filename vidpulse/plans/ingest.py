@@ -385,3 +385,78 @@ SELECT a.day, a.kind, count(*) AS calls, count(DISTINCT (a.sync_id, a.seq)) AS r
 FROM a LEFT JOIN f ON f.day = a.day AND f.kind = a.kind
 GROUP BY a.day, a.kind
 """
+
+_INCOMING_CHANNELS_SQL = f"""
+SELECT p.* FROM ({PARSE_CHANNEL_RESPONSES_SQL}) p JOIN ({SYNC_OUTCOMES_SQL}) o USING (sync_id)
+WHERE o.outcome <> 'channel_failed'
+"""
+
+_CHANNEL_UPSERT_SQL = """
+WITH inc AS ({incoming}),
+latest AS (SELECT * FROM inc
+           QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY collected_at DESC, sync_id DESC) = 1),
+first AS (SELECT channel_id, min(collected_at) AS first_at FROM inc GROUP BY channel_id)
+SELECT CASE WHEN c.channel_id IS NOT NULL THEN c.id ELSE l.channel_id END AS id,
+       coalesce(c.channel_id, l.channel_id) AS channel_id,
+       CASE WHEN l.channel_id IS NOT NULL THEN l.handle ELSE c.handle END AS handle,
+       CASE WHEN l.channel_id IS NOT NULL THEN l.title ELSE c.title END AS title,
+       CASE WHEN l.channel_id IS NOT NULL THEN l.uploads_playlist_id ELSE c.uploads_playlist_id END
+         AS uploads_playlist_id,
+       CASE WHEN l.channel_id IS NOT NULL THEN l.thumbnail_url ELSE c.thumbnail_url END AS thumbnail_url,
+       CASE WHEN c.channel_id IS NOT NULL THEN coalesce(c.is_my_channel, false) ELSE false END AS is_my_channel,
+       CASE WHEN c.channel_id IS NOT NULL THEN c.created_at ELSE f.first_at END AS created_at
+FROM ({current}) c FULL JOIN latest l ON l.channel_id = c.channel_id
+LEFT JOIN first f ON f.channel_id = l.channel_id
+"""
+
+UPSERT_CHANNELS_SQL = _CHANNEL_UPSERT_SQL.format(incoming=_INCOMING_CHANNELS_SQL, current="SELECT * FROM channels")
+
+_INCOMING_VIDEOS_SQL = f"""
+SELECT v.sync_id, v.seq, v.item, v.collected_at, o.channel_id, json_extract_string(v.i, '$.id') AS video_id,
+       coalesce(json_extract_string(v.i, '$.snippet.title'), '') AS title,
+       coalesce(json_extract_string(v.i, '$.snippet.description'), '') AS description,
+       CAST(json_extract(v.i, '$.snippet.tags') AS VARCHAR[]) AS tags,
+       {PUBLISHED_SQL.format(x="json_extract_string(v.i, '$.snippet.publishedAt')")} AS published_at,
+       {DURATION_SQL.format(x="coalesce(json_extract_string(v.i, '$.contentDetails.duration'), '')")}
+         AS duration_seconds,
+       {THUMB_SQL.format(i='v.i')} AS thumbnail_url
+FROM ({VIDEO_ITEMS_SQL}) v JOIN ({SYNC_OUTCOMES_SQL}) o USING (sync_id)
+WHERE o.outcome = 'ok' AND coalesce(json_extract_string(v.i, '$.id'), '') <> ''
+"""
+
+_VIDEO_UPSERT_SQL = """
+WITH inc AS ({incoming}),
+latest AS (SELECT * FROM inc QUALIFY row_number() OVER (PARTITION BY video_id
+           ORDER BY collected_at DESC, sync_id DESC, seq DESC, item DESC) = 1),
+earliest AS (SELECT * FROM inc QUALIFY row_number() OVER (PARTITION BY video_id
+             ORDER BY collected_at, sync_id, seq, item) = 1)
+SELECT CASE WHEN c.video_id IS NOT NULL THEN c.id ELSE l.video_id END AS id,
+       CASE WHEN c.video_id IS NOT NULL THEN c.channel_id ELSE e.channel_id END AS channel_id,
+       coalesce(c.video_id, l.video_id) AS video_id,
+       CASE WHEN l.video_id IS NOT NULL THEN l.title ELSE c.title END AS title,
+       CASE WHEN l.video_id IS NOT NULL THEN l.description ELSE c.description END AS description,
+       CASE WHEN l.video_id IS NOT NULL THEN l.tags ELSE c.tags END AS tags,
+       CASE WHEN c.video_id IS NOT NULL THEN c.published_at ELSE e.published_at END AS published_at,
+       coalesce(CASE WHEN l.video_id IS NOT NULL THEN l.duration_seconds ELSE c.duration_seconds END, 0)
+         AS duration_seconds,
+       CASE WHEN l.video_id IS NOT NULL THEN l.thumbnail_url ELSE c.thumbnail_url END AS thumbnail_url,
+       CASE WHEN c.video_id IS NOT NULL THEN coalesce(c.is_deleted, false) ELSE false END AS is_deleted,
+       CASE WHEN c.video_id IS NOT NULL THEN c.created_at ELSE e.collected_at END AS created_at
+FROM ({current}) c FULL JOIN latest l ON l.video_id = c.video_id
+LEFT JOIN earliest e ON e.video_id = l.video_id
+"""
+
+UPSERT_VIDEOS_SQL = _VIDEO_UPSERT_SQL.format(incoming=_INCOMING_VIDEOS_SQL, current="SELECT * FROM videos")
+
+_NO_CHANNELS = "SELECT * FROM channels WHERE false"
+_NO_VIDEOS = "SELECT * FROM videos WHERE false"
+
+REBUILD_FROM_LANDING_SQL = f"""
+WITH ch AS ({_CHANNEL_UPSERT_SQL.format(incoming=_INCOMING_CHANNELS_SQL, current=_NO_CHANNELS)}),
+vids AS ({_VIDEO_UPSERT_SQL.format(incoming=_INCOMING_VIDEOS_SQL, current=_NO_VIDEOS)}),
+readings AS (SELECT channel_id, count(DISTINCT sync_id) AS n FROM ({_INCOMING_CHANNELS_SQL}) GROUP BY channel_id),
+owned AS (SELECT channel_id, count(*) AS n FROM vids GROUP BY channel_id)
+SELECT ch.channel_id, ch.handle, ch.title, ch.created_at, coalesce(readings.n, 0) AS readings,
+       coalesce(owned.n, 0) AS videos
+FROM ch LEFT JOIN readings USING (channel_id) LEFT JOIN owned USING (channel_id)
+"""
