@@ -25,24 +25,38 @@ _LO = "_split_lo"
 _WIDTH = "_split_width"
 
 
-def with_splits(df: DataFrame, key: str, order: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """Add ``_split``: 0 for ordinary keys, a contiguous range number for hot keys.
+def hot_keys(df: DataFrame, key: str, order: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Keys with more than ``rows_per_split`` rows, with the start and width of their splits.
 
-    ``order`` must be a numeric column. Splits of one key cover increasing,
-    non-overlapping ranges of ``order``, each about ``rows_per_split`` rows
-    when the key's rows spread evenly over its range.
+    One partial aggregation over (key, order); at most ``rows / rows_per_split``
+    rows come out, so the result is safe to broadcast.
     """
     stats = (df.groupBy(key)
                .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias(_LO), F.max(order).alias("_hi")))
-    hot = (stats.filter(F.col("_n") > F.lit(rows_per_split))
-                .select(key, _LO,
-                        F.greatest(F.lit(1.0),
-                                   (F.col("_hi") - F.col(_LO) + F.lit(1)).cast("double")
-                                   * F.lit(float(rows_per_split)) / F.col("_n")).alias(_WIDTH)))
+    return (stats.filter(F.col("_n") > F.lit(rows_per_split))
+                 .select(key, _LO,
+                         F.greatest(F.lit(1.0),
+                                    (F.col("_hi") - F.col(_LO) + F.lit(1)).cast("double")
+                                    * F.lit(float(rows_per_split)) / F.col("_n")).alias(_WIDTH)))
+
+
+def _split_number(order: str) -> Column:
     split = F.when(F.col(_WIDTH).isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order) - F.col(_LO)).cast("double") / F.col(_WIDTH)).cast("long") + F.lit(1))
+    return F.coalesce(split, F.lit(0)).cast("long")
+
+
+def with_splits(df: DataFrame, key: str, order: str, rows_per_split: int = ROWS_PER_SPLIT,
+                hot: DataFrame | None = None) -> DataFrame:
+    """Add ``_split``: 0 for ordinary keys, a contiguous range number (from 1) for hot keys.
+
+    ``order`` must be a numeric column. Splits of one key cover increasing,
+    non-overlapping ranges of ``order``, each about ``rows_per_split`` rows
+    when the key's rows spread evenly over its range.
+    """
+    hot = hot if hot is not None else hot_keys(df, key, order, rows_per_split)
     return (df.join(F.broadcast(hot), key, "left")
-              .withColumn(_SPLIT, F.coalesce(split, F.lit(0)).cast("long"))
+              .withColumn(_SPLIT, _split_number(order))
               .drop(_LO, _WIDTH))
 
 
@@ -69,7 +83,8 @@ def prior_max(
     same shuffle. The result keeps all input columns plus ``out``.
     """
     cols = df.columns
-    tagged = with_splits(df, key, order, rows_per_split).withColumn("_v", value)
+    hot = hot_keys(df, key, order, rows_per_split)
+    tagged = with_splits(df, key, order, hot=hot).withColumn("_v", value)
     parted = tagged.repartition(key, _SPLIT)
     if distinct:
         # Duplicates share key and order, hence the split: the partitioning above
@@ -84,8 +99,11 @@ def prior_max(
     # Carry the max of all earlier splits of hot keys into each split. Only hot
     # keys' rows take part, and they are combined per task before the shuffle;
     # copies do not change a maximum, so no deduplication is needed here.
-    summary = (tagged.filter(F.col(_SPLIT) > 0)
-                     .groupBy(key, _SPLIT).agg(F.max("_v").alias("_m")))
+    # The inner join keeps only hot keys' rows; with no hot key the build side is
+    # empty and adaptive execution skips this branch's scan altogether.
+    hot_rows = (df.join(F.broadcast(hot), key, "inner")
+                  .withColumn(_SPLIT, _split_number(order)).withColumn("_v", value))
+    summary = hot_rows.groupBy(key, _SPLIT).agg(F.max("_v").alias("_m"))
     carry = summary.withColumn(
         "_before",
         F.max("_m").over(Window.partitionBy(key).orderBy(_SPLIT)
