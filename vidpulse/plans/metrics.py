@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vidpulse.functions import columns as C
 from vidpulse.operators import channels, metrics
-from vidpulse.plans.catalog import RESOLVED_ALIASES_SQL, VIDEO_CATALOG_SQL
+from vidpulse.plans.catalog import RESOLVED_ALIASES_SQL, VIDEO_CATALOG_SQL, compact_count_sql
 from vidpulse.plans.channels import LIST_CHANNELS_SQL, NORMALIZE_CHANNEL_REFS_SQL
 from vidpulse.plans.common import DEFAULT_AS_OF, Tables
 from vidpulse.plans.series import LATEST_CHANNEL_SNAPSHOTS_SQL
@@ -36,6 +36,7 @@ def posting_frequency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 
 def scorecard(t: Tables, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The channel scorecard over the tables of ``t``."""
     return metrics.channel_scorecard(t.channels, t.latest_channels(), t.catalog(), t.videos, as_of)
 
 
@@ -201,3 +202,10 @@ FROM (SELECT channel_id, CAST(timezone('UTC', collected_at) AS DATE) AS day, sub
       QUALIFY row_number() OVER (PARTITION BY channel_id, CAST(timezone('UTC', collected_at) AS DATE)
                                  ORDER BY collected_at DESC, id DESC) = 1)
 """
+
+SCORECARD_LABELS_SQL = f"""
+SELECT channel_id, {compact_count_sql('subscriber_count')} AS subscribers_label,
+       printf('%.2f', round(engagement_rate, 2)) || '%' AS engagement_label,
+       printf('%.1f', round(videos_per_week, 1)) || ' videos/week' AS frequency_label
+FROM ({CHANNEL_SCORECARD_SQL})
+"""
