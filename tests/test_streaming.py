@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from compare import data_root
 from vidpulse import schemas
-from vidpulse.operators import gains, series
+from vidpulse.operators import gains, maintain, series
 from vidpulse.sources import tables as io
-from vidpulse.streaming import hourly, latest
+from vidpulse.streaming import collection, hourly, latest
 
 
 def land(df, folder):
@@ -88,3 +88,33 @@ def test_hourly_stream_corrects_a_late_reading_within_delay(spark, tmp_path):
     out = {r.hour: (r.total_view_delta, r.avg_view_delta) for r in
            hourly.read_hourly_gain(spark, table, chans).collect()}
     assert out[2] == (15, 15) and out[4] == (15, 15)
+
+
+def test_collection_stream_equals_one_run_in_any_order(spark, tmp_path):
+    root = data_root("sf0.01")
+    raw = io.read_table(spark, root, "api_responses")
+    base = {"channels": io.load_channels(spark, root), "videos": io.load_videos(spark, root),
+            "video_snapshots": io.read_table(spark, root, "video_snapshots"),
+            "channel_snapshots": io.read_table(spark, root, "channel_snapshots")}
+    part = F.pmod(F.xxhash64("sync_id"), F.lit(2))
+    landing, staging, ckpt = str(tmp_path / "landing"), str(tmp_path / "staging"), str(tmp_path / "ckpt")
+    # The later part lands first; then the other part and a replay of the first.
+    raw.filter(part == 1).write.json(f"{landing}/b1")
+    collection.start_collection(spark, f"{landing}/*", staging, ckpt).awaitTermination()
+    raw.filter(part == 0).write.json(f"{landing}/b0")
+    raw.filter(part == 1).write.json(f"{landing}/b1_again")
+    collection.start_collection(spark, f"{landing}/*", staging, ckpt).awaitTermination()
+    staged = collection.read_staged(spark, staging)
+    streamed = collection.current_tables(base, staged)
+    whole, report = maintain.collection_run(base, raw)
+    ch_cols = schemas.CHANNELS.names
+    assert rows_of(streamed["channels"], ch_cols) == rows_of(whole["channels"], ch_cols)
+    v_cols = [c for c in schemas.VIDEOS.names if c != "tags"]
+    assert rows_of(streamed["videos"], v_cols) == rows_of(whole["videos"], v_cols)
+    for name in ["video_snapshots", "channel_snapshots"]:
+        expected = base[name].count() + whole[name].count()
+        assert streamed[name].count() == expected
+        assert streamed[name].select("id").distinct().count() == base[name].select("id").distinct().count() + \
+            whole[name].count()
+    out_cols = ["sync_id", "channel_id", "outcome", "videos_saved"]
+    assert rows_of(collection.sync_report(staged), out_cols) == rows_of(report, out_cols)
