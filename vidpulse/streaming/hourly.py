@@ -133,7 +133,8 @@ def update_video(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     out = [(video_id, h, a[0], a[1], 0) for h, a in rows.items() if a != [0, 0]]
     if ignored:
         out.append((video_id, None, 0, 0, ignored))
-    yield pd.DataFrame(out, columns=CONTRIBUTION_SCHEMA.names)
+    if out:
+        yield pd.DataFrame(out, columns=CONTRIBUTION_SCHEMA.names)
 
 
 def contribution_stream(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
