@@ -69,3 +69,15 @@ def test_upserts_are_idempotent(spark):
     assert sorted(twice["channels"].select(*cols).collect()) == sorted(once["channels"].select(*cols).collect())
     vcols = ["id", "channel_id", "video_id", "title", "published_at", "duration_seconds", "created_at"]
     assert sorted(twice["videos"].select(*vcols).collect()) == sorted(once["videos"].select(*vcols).collect())
+
+
+def test_windowed_deltas_equal_full_history_deltas(spark):
+    _, _, vs = tables(spark)
+    full = series.view_deltas(vs)
+    for start, end, split in [("2024-03-25 00:00:00", "2024-04-01 00:00:00", 2_000_000),
+                              ("2024-02-10 06:00:00", "2024-02-11 06:00:00", 40),
+                              ("2023-01-01 00:00:00", "2024-01-02 00:00:00", 2_000_000)]:
+        lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+        want = full.filter((F.col("collected_at") >= lo) & (F.col("collected_at") < hi))
+        got = series.view_deltas_in(vs, lo, hi, rows_per_split=split)
+        assert sorted(got.collect()) == sorted(want.collect())

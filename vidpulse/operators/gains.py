@@ -91,10 +91,18 @@ def video_gain_velocity(daily: DataFrame, trailing_days: int = 7) -> DataFrame:
                          F.when(mean > 0, F.col("gain") / mean).alias("ratio"))
 
 
-def window_gains(deltas: DataFrame, videos: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Per known video, the gain of deltas whose later reading is in [as_of - days, as_of)."""
+def week_bounds(as_of, days: int = 7) -> tuple[Column, Column]:
+    """The window [as_of - days, as_of) as timestamp columns."""
     end = F.lit(as_of).cast("timestamp")
-    start = end - F.make_interval(days=F.lit(days))
+    return end - F.make_interval(days=F.lit(days)), end
+
+
+def window_gains(deltas: DataFrame, videos: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Per known video, the gain of deltas whose later reading is in [as_of - days, as_of).
+
+    ``deltas`` may cover all history or only the window (``series.view_deltas_in``).
+    """
+    start, end = week_bounds(as_of, days)
     per_video = (deltas.filter((F.col("delta") >= 0) & (F.col("collected_at") >= start)
                                & (F.col("collected_at") < end))
                        .groupBy("video_id").agg(F.sum("delta").alias("gain")))

@@ -85,6 +85,25 @@ def view_deltas(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFram
                           (F.col("view_count") - F.col("_p.view_count")).alias("delta")))
 
 
+def view_deltas_in(vs: DataFrame, start: Column, end: Column, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """``view_deltas`` of the readings with ``start <= collected_at < end`` only.
+
+    The predecessor of a reading in the window is either in the window or the
+    video's latest reading before ``start``. So the as-of join runs on the
+    window's readings plus one baseline row per video, taken from the older
+    readings by a map-side-combined aggregation, instead of on all history.
+    """
+    counted = vs.filter(F.col("view_count").isNotNull())
+    inside = counted.filter((F.col("collected_at") >= start) & (F.col("collected_at") < end))
+    older = counted.filter(F.col("collected_at") < start)
+    k = time_id_key()
+    baseline = (older.groupBy("video_id")
+                     .agg(*[F.max_by(c, k).alias(c) for c in ["id", "collected_at", "view_count"]]))
+    cols = ["id", "video_id", "collected_at", "view_count"]
+    both = inside.select(*cols).unionByName(baseline.select(*cols))
+    return view_deltas(both, rows_per_split).filter(F.col("collected_at") >= start)
+
+
 def channel_view_gains(deltas: DataFrame, videos: DataFrame) -> DataFrame:
     """Non-negative deltas of known videos, attributed to the video's channel.
 

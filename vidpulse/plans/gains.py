@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidpulse.operators import gains
+from vidpulse.operators import gains, series
 from vidpulse.plans.common import DEFAULT_AS_OF, Tables
 from vidpulse.plans.series import CHANNEL_VIEW_GAINS_SQL
 
@@ -44,16 +44,22 @@ def video_gain_velocity(spark: SparkSession, root: str) -> DataFrame:
     return gains.video_gain_velocity(gains.daily_video_view_gain(t.deltas(), t.videos))
 
 
+def week_deltas(t: Tables, as_of: str) -> DataFrame:
+    """Deltas of the readings in the week before ``as_of`` (the as-of join runs on that week only)."""
+    start, end = gains.week_bounds(as_of)
+    return series.view_deltas_in(t.video_snapshots, start, end)
+
+
 def top_gaining_videos(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each channel's ten videos with the largest gain in the week before ``as_of``."""
     t = Tables(spark, root)
-    return gains.top_gaining_videos(t.deltas(), t.videos, as_of)
+    return gains.top_gaining_videos(week_deltas(t, as_of), t.videos, as_of)
 
 
 def channel_gain_leaderboard(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Channels ranked by views gained in the week before ``as_of``."""
     t = Tables(spark, root)
-    return gains.channel_gain_leaderboard(t.channels, t.deltas(), t.videos, as_of)
+    return gains.channel_gain_leaderboard(t.channels, week_deltas(t, as_of), t.videos, as_of)
 
 
 def hourly_delta_quantiles(spark: SparkSession, root: str) -> DataFrame:
