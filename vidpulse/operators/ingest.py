@@ -17,8 +17,6 @@ from vidpulse.functions import columns as C
 
 ATTEMPT_KEY = ["sync_id", "kind", "seq", "attempt"]
 REQUEST_KEY = ["sync_id", "kind", "seq"]
-# Order in which a sync's requests run, used to name the first failure.
-KIND_ORDER = {"channel": 0, "playlist": 1, "videos": 2}
 QUOTA_MARKERS = ["quotaExceeded", "dailyLimitExceeded"]
 BATCH_SIZE = 50
 

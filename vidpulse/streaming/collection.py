@@ -13,7 +13,6 @@ generated reading ids make repeated landings of a sync add nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse import schemas
@@ -70,13 +69,3 @@ def current_tables(base: dict[str, DataFrame], staged: dict[str, DataFrame]) ->
 def sync_report(staged: dict[str, DataFrame]) -> DataFrame:
     """One outcome row per distinct sync (a sync landed twice reports once)."""
     return staged["report"].dropDuplicates(["sync_id"]).select("sync_id", "channel_id", "outcome", "videos_saved")
-
-
-def reading_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows per table, for checking that replays added nothing."""
-    frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
-              for n, df in tables.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
