@@ -58,3 +58,26 @@ def test_as_of_join_shuffles_the_readings_once(spark):
             and "_split" in line and "REPARTITION_BY_COL" in line]
     assert len(full) == 1, plan
     assert "partial_max" in plan
+
+
+def test_hot_video_join_is_split_by_adaptive_execution(spark):
+    """With thresholds scaled down to the test data, the live stream's partition is split."""
+    df = series.channel_view_gains(spark, data_root("sf0.01"))
+    scaled_down = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                   "spark.sql.autoBroadcastJoinThreshold": "-1",
+                   "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                   "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                   "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k, None) for k in scaled_down}
+    try:
+        for k, v in scaled_down.items():
+            spark.conf.set(k, v)
+        df.collect()
+        plan = plan_text(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
