@@ -49,12 +49,16 @@ def triage_responses(raw: DataFrame) -> DataFrame:
 
 
 def final_attempts(raw: DataFrame) -> DataFrame:
-    """Per request: number of attempts and the highest attempt's status, label and body."""
+    """Per request: number of attempts and the highest attempt's status, label and body.
+
+    Attempts are deduplicated first, so counting rows counts distinct attempts.
+    The sync's reference and time are the same on all its rows.
+    """
     last = F.max(F.struct("attempt", "status", "body")).alias("_f")
     per = (distinct_attempts(raw)
            .groupBy(*REQUEST_KEY)
-           .agg(F.count_distinct("attempt").alias("attempts"), last,
-                F.first("channel_ref").alias("channel_ref"), F.first("collected_at").alias("collected_at")))
+           .agg(F.count(F.lit(1)).alias("attempts"), last,
+                F.min("channel_ref").alias("channel_ref"), F.min("collected_at").alias("collected_at")))
     return per.select(*REQUEST_KEY, "attempts", "_f.attempt", "_f.status",
                       triage_label(F.col("_f.status"), F.col("_f.body")).alias("label"),
                       F.col("_f.body").alias("body"), "channel_ref", "collected_at")
@@ -222,8 +226,8 @@ def sync_outcomes(final: DataFrame) -> DataFrame:
     run order (channel, playlist, videos, then seq), or ``not_found`` for an
     ok channel response without items.
     """
-    syncs = final.groupBy("sync_id").agg(F.first("channel_ref").alias("channel_ref"),
-                                         F.first("collected_at").alias("collected_at"))
+    syncs = final.groupBy("sync_id").agg(F.min("channel_ref").alias("channel_ref"),
+                                         F.min("collected_at").alias("collected_at"))
     ch = sync_channel_response(final).select(
         "sync_id", F.col("seq").alias("_ch_seq"), F.col("label").alias("_ch_label"),
         F.try_element_at(F.col("_b.items"), F.lit(1))["id"].alias("channel_id"),

@@ -171,7 +171,7 @@ def readings_per_day(vs: DataFrame) -> DataFrame:
     count is a HyperLogLog++ sketch (2% relative standard deviation).
     """
     per_reading = (vs.groupBy(C.utc_day("collected_at").alias("day"), "id")
-                     .agg(F.first("video_id").alias("video_id")))
+                     .agg(F.min("video_id").alias("video_id")))
     return (per_reading.groupBy("day")
                        .agg(F.count(F.lit(1)).alias("readings"),
                             F.approx_count_distinct("video_id", 0.02).alias("videos")))
