@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import data_root
-from vidpulse.operators import catalog, gains, maintain, series
+from vidpulse.operators import catalog, gains, maintain, metrics, series
 from vidpulse.sources import tables as io
 
 
@@ -81,3 +81,13 @@ def test_windowed_deltas_equal_full_history_deltas(spark):
         want = full.filter((F.col("collected_at") >= lo) & (F.col("collected_at") < hi))
         got = series.view_deltas_in(vs, lo, hi, rows_per_split=split)
         assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_growth_timeline_buckets_agree(spark):
+    cs = io.read_table(spark, data_root("sf0.01"), "channel_snapshots")
+    daily = {r.day: r.views for r in metrics.growth_timeline(cs).collect()}
+    monthly = {r.bucket.month: r.views for r in metrics.growth_timeline(cs, "month").collect()}
+    for month, views in monthly.items():
+        for channel, v in views.items():
+            last_day = max(d for d in daily if d.month == month and channel in daily[d])
+            assert daily[last_day][channel] == v
