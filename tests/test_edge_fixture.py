@@ -183,3 +183,15 @@ def test_set_primary_and_delete(spark, tables):
     assert sorted(r.video_id for r in left["videos"].collect()) == ["d", "e"]
     assert sorted({r.id for r in left["video_snapshots"].collect()}) == [9, 10]
     assert [r.id for r in left["channel_snapshots"].collect()] == [3]
+
+
+def test_compare_with_explicit_competitors(tables):
+    latest_cs = series.latest_channel_snapshots(tables["channel_snapshots"])
+    cat = catalog.video_catalog(tables["videos"], series.latest_video_snapshots(tables["video_snapshots"]))
+    card = metrics.channel_scorecard(tables["channels"], latest_cs, cat, tables["videos"], AS_OF)
+    out = metrics.compare_channels(tables["channels"], card, mine="@beta",
+                                   competitors=["@gamma", "@beta", "nope", " ", "@alpha"]).collect()
+    assert [(r.position, r.role, r.channel_id) for r in sorted(out, key=lambda r: r.position)] == \
+        [(0, "own", "UCb"), (1, "competitor", "UCc"), (2, "competitor", "UCa")]
+    default = metrics.compare_channels(tables["channels"], card).collect()
+    assert [r.channel_id for r in sorted(default, key=lambda r: r.position)] == ["UCa", "UCb", "UCc"]
