@@ -159,8 +159,8 @@ def test_pages(spark, tables):
 def test_list_and_history(tables):
     listed = channels.list_channels(tables["channels"]).orderBy("position").collect()
     assert [r.channel_id for r in listed] == ["UCa", "UCb", "UCc"]
-    hist = series.reading_history(tables["video_snapshots"].filter("video_id = 'a'"), "video_id",
-                                  series.VIDEO_COUNTERS, limit=2).collect()
+    hist = series.reading_history(tables["video_snapshots"], "video_id", series.VIDEO_COUNTERS, limit=2,
+                                  keys=["a"]).collect()
     assert sorted(r.id for r in hist) == [1, 2]
     recent = series.reading_history(tables["video_snapshots"].filter("video_id = 'a'"), "video_id",
                                     series.VIDEO_COUNTERS, limit=2, newest=True).collect()

@@ -141,16 +141,19 @@ def late_readings(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFr
 
 
 def reading_history(readings: DataFrame, key: str, counters: list[str], limit: int = 100,
-                    newest: bool = False) -> DataFrame:
+                    newest: bool = False, keys: list[str] | None = None) -> DataFrame:
     """Each entity's first ``limit`` readings in time order (or its last, with ``newest``).
 
     ``rank`` is 1-based in ascending (collected_at, id) order either way. A
     ``limit`` of 0 or less means 100. The rank filter becomes a per-task
     group limit before the shuffle, so a key with millions of readings sends
     at most ``limit`` rows per task; copies share a dense rank and are removed
-    after the limit.
+    after the limit. ``keys`` restricts the result to those entities; the
+    filter is applied before ranking, so it reaches the Parquet scan.
     """
     limit = 100 if limit is None or limit <= 0 else int(limit)
+    if keys is not None:
+        readings = readings.filter(F.col(key).isin(list(keys)))
     direction = [F.desc("collected_at"), F.desc("id")] if newest else [F.asc("collected_at"), F.asc("id")]
     cols = ["id", "collected_at", *counters]
     kept = (readings.select(key, *cols)
