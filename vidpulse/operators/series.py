@@ -21,36 +21,16 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["id"])
 
 
-# (collected_at, id) packed into one exact DECIMAL(38,0): shifted microseconds
-# times 2**64 plus the id shifted to be non-negative. Ordering by the packed
-# value is ordering by time, then id; the largest value is below 2**118.
-_TIME_SHIFT = str(2**53)
-_ID_SHIFT = str(2**63)
-_ID_SPAN = str(2**64)
-
-
-def _dec(text: str) -> Column:
-    return F.lit(text).cast("decimal(38,0)")
-
-
-def time_id_key(ts: str = "collected_at", rid: str = "id") -> Column:
-    """An exact, fixed-width ordering key of (time, id), so aggregations over it hash-aggregate."""
-    t = F.unix_micros(ts).cast("decimal(38,0)") + _dec(_TIME_SHIFT)
-    i = F.col(rid).cast("decimal(38,0)") + _dec(_ID_SHIFT)
-    return (t * _dec(_ID_SPAN) + i).cast("decimal(38,0)")
-
-
 def latest_readings(readings: DataFrame, key: str, counters: list[str]) -> DataFrame:
     """The newest reading per ``key``: greatest ``collected_at``, ties by greatest id.
 
-    Each column is a ``max_by`` over the packed (time, id) key. All buffers are
-    fixed-width, so Spark hash-aggregates and combines on the map side: a key
-    with millions of readings costs one row per task before the shuffle, and
-    no task sorts its rows. Copies of a reading do not change the result.
+    A plain aggregation of ``max(struct(time, id, ...))``: it is combined on
+    the map side, so a key with millions of readings costs one row per task
+    before the shuffle. Copies of a reading do not change the result.
     """
-    k = time_id_key()
-    picks = [F.max_by(c, k).alias(c) for c in ["id", "collected_at", *counters]]
-    return readings.groupBy(key).agg(*picks).select(key, "id", "collected_at", *counters)
+    best = F.max(F.struct("collected_at", "id", *counters)).alias("_b")
+    return (readings.groupBy(key).agg(best)
+                    .select(key, "_b.id", "_b.collected_at", *[f"_b.{c}" for c in counters]))
 
 
 def latest_video_snapshots(vs: DataFrame) -> DataFrame:
@@ -96,9 +76,7 @@ def view_deltas_in(vs: DataFrame, start: Column, end: Column, rows_per_split: in
     counted = vs.filter(F.col("view_count").isNotNull())
     inside = counted.filter((F.col("collected_at") >= start) & (F.col("collected_at") < end))
     older = counted.filter(F.col("collected_at") < start)
-    k = time_id_key()
-    baseline = (older.groupBy("video_id")
-                     .agg(*[F.max_by(c, k).alias(c) for c in ["id", "collected_at", "view_count"]]))
+    baseline = latest_readings(older, "video_id", ["view_count"])
     cols = ["id", "video_id", "collected_at", "view_count"]
     both = inside.select(*cols).unionByName(baseline.select(*cols))
     return view_deltas(both, rows_per_split).filter(F.col("collected_at") >= start)
