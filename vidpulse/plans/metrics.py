@@ -74,6 +74,12 @@ def subscriber_timeline(spark: SparkSession, root: str) -> DataFrame:
     return metrics.subscriber_timeline(Tables(spark, root).channel_snapshots)
 
 
+def channel_growth_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per channel, subscribers and total views gained over the 7 and 30 days before ``as_of``."""
+    t = Tables(spark, root)
+    return metrics.channel_growth_summary(t.channels, t.channel_snapshots, as_of)
+
+
 def scorecard_labels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Display labels of the comparison cards."""
     card = channel_scorecard(spark, root, as_of)
@@ -209,3 +215,26 @@ SELECT channel_id, {compact_count_sql('subscriber_count')} AS subscribers_label,
        printf('%.1f', round(videos_per_week, 1)) || ' videos/week' AS frequency_label
 FROM ({CHANNEL_SCORECARD_SQL})
 """
+
+
+def _newest_channel_reading_sql(bound: str) -> str:
+    return f"""
+SELECT channel_id, subscriber_count, total_view_count FROM channel_snapshots
+WHERE collected_at < {bound}
+QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY collected_at DESC, id DESC) = 1
+"""
+
+
+_AS_OF = f"TIMESTAMPTZ '{DEFAULT_AS_OF}+00'"
+
+CHANNEL_GROWTH_SUMMARY_SQL = f"""
+SELECT c.channel_id, n.subscriber_count AS subscribers, n.total_view_count AS views,
+       n.subscriber_count - w.subscriber_count AS subscribers_gained_7d,
+       n.total_view_count - w.total_view_count AS views_gained_7d,
+       n.subscriber_count - m.subscriber_count AS subscribers_gained_30d,
+       n.total_view_count - m.total_view_count AS views_gained_30d
+FROM channels c
+LEFT JOIN ({_newest_channel_reading_sql(_AS_OF)}) n ON n.channel_id = c.channel_id
+LEFT JOIN ({_newest_channel_reading_sql(_AS_OF + " - INTERVAL 7 DAY")}) w ON w.channel_id = c.channel_id
+LEFT JOIN ({_newest_channel_reading_sql(_AS_OF + " - INTERVAL 30 DAY")}) m ON m.channel_id = c.channel_id
+"""
