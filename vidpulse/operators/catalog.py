@@ -112,9 +112,12 @@ def video_page(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     r = with_search_terms(page_defaults(requests).filter(F.col("channel_id").isNotNull())
                           .select("request_id", "channel_id", "q", "sort", "kind", "page", "page_size"))
+    page_cols = ["video_id", "title", "published_at", "duration_seconds",
+                 "latest_views", "latest_likes", "latest_comments"]
+    # Only the page's columns go on to the ranking, which writes its input once.
     matched = (r.join(with_search_text(catalog), "channel_id")
                 .filter(text_matches() & kind_filter(F.col("kind")))
-                .withColumn("_k", sort_key(F.col("sort"))))
+                .select("request_id", "page", "page_size", *page_cols, sort_key(F.col("sort")).alias("_k")))
     ranked = grouped_positions(matched, ["request_id"], [F.col("_k"), F.col("video_id")], "rank")
     first = (F.col("page").cast("long") - 1) * F.col("page_size") + 1
     last = F.col("page").cast("long") * F.col("page_size")
