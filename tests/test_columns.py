@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from vidpulse.functions import columns as C
+from vidpulse.operators import catalog
 
 
 def one_column(spark, values, dtype="string"):
@@ -106,3 +110,35 @@ def test_like_patterns(spark):
     df = spark.createDataFrame(rows, "text string, q string, want boolean")
     got = df.select("want", C.ilike_column("text", C.like_pattern("q")).alias("hit")).collect()
     assert [r.hit for r in got] == [r.want for r in got]
+
+
+def reference_contains(text: str, q: str) -> bool:
+    """Plain-Python statement of the search rule: contains ``q``, % and _ wildcards, \\ escapes."""
+    parts, i = [], 0
+    while i < len(q):
+        c = q[i]
+        if c == "\\" and i + 1 < len(q):
+            parts.append(re.escape(q[i + 1]))
+            i += 2
+            continue
+        parts.append(".*" if c == "%" else "." if c == "_" else re.escape(c))
+        i += 1
+    return re.search("".join(parts), text.lower(), re.S) is not None if q else True
+
+
+ALPHABET = st.sampled_from(list("abAB%_\\ đĐàÀ.*x"))
+
+
+@settings(max_examples=25, deadline=None)
+@given(pairs=st.lists(st.tuples(st.text(ALPHABET, max_size=8), st.text(ALPHABET, min_size=1, max_size=4)),
+                      min_size=1, max_size=30))
+def test_search_patterns_match_reference(spark, pairs):
+    df = spark.createDataFrame(pairs, "text string, q string")
+    got = df.select("text", "q", C.ilike_column("text", C.like_pattern("q")).alias("hit")).collect()
+    for r in got:
+        assert r.hit == reference_contains(r.text, r.q.lower()), (r.text, r.q)
+    # The catalogue's search takes a substring path when the text has no wildcard.
+    both = catalog.with_search_text(catalog.with_search_terms(df.withColumnRenamed("text", "title"))
+                                    .withColumn("description", F.lit(None).cast("string")))
+    for r in both.select("title", "q", catalog.text_matches().alias("hit")).collect():
+        assert r.hit == reference_contains(r.title, r.q.lower()), (r.title, r.q)
