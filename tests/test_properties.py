@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import data_root
+from vidpulse import schemas
 from vidpulse.operators import catalog, gains, maintain, metrics, series
+from vidpulse.operators import channels as ch_ops
 from vidpulse.sources import tables as io
 
 
@@ -91,3 +93,25 @@ def test_growth_timeline_buckets_agree(spark):
         for channel, v in views.items():
             last_day = max(d for d in daily if d.month == month and channel in daily[d])
             assert daily[last_day][channel] == v
+
+
+def test_deletes_leave_no_children(spark):
+    root = data_root("sf0.01")
+    t = {"channels": io.load_channels(spark, root), "videos": io.load_videos(spark, root),
+         "video_snapshots": io.read_table(spark, root, "video_snapshots"),
+         "channel_snapshots": io.read_table(spark, root, "channel_snapshots")}
+    busiest = [r.channel_id for r in t["videos"].groupBy("channel_id").count().orderBy(F.desc("count")).take(2)]
+    handle = t["channels"].filter(F.col("handle").isNotNull() & (F.col("handle") != "")).first().handle
+    # Delete requests made up for the test: two ids (one padded), a handle (must not match), an unknown id.
+    reqs = spark.createDataFrame([(1, None, "delete", busiest[0], None), (2, None, "delete", f" {busiest[1]} ", None),
+                                  (3, None, "delete", handle, None), (4, None, "delete", "UCnope", None)],
+                                 schemas.CHANNEL_REQUESTS)
+    left = ch_ops.delete_channels(t, reqs)
+    gone = set(busiest)
+    assert not gone & {r.channel_id for r in left["channels"].collect()}
+    assert not gone & {r.channel_id for r in left["videos"].select("channel_id").distinct().collect()}
+    assert not gone & {r.channel_id for r in left["channel_snapshots"].select("channel_id").distinct().collect()}
+    removed_videos = t["videos"].filter(F.col("channel_id").isin(busiest)).select("video_id")
+    assert left["video_snapshots"].join(removed_videos, "video_id").count() == 0
+    kept = t["channels"].count() - len(gone)
+    assert left["channels"].count() == kept
