@@ -115,3 +115,25 @@ def test_deletes_leave_no_children(spark):
     assert left["video_snapshots"].join(removed_videos, "video_id").count() == 0
     kept = t["channels"].count() - len(gone)
     assert left["channels"].count() == kept
+
+
+def test_rebuild_equals_one_sync_at_a_time(spark):
+    raw = io.read_table(spark, data_root("sf0.01"), "api_responses")
+    at_once, _ = maintain.collection_run(maintain.empty_tables(spark), raw)
+    order = raw.groupBy("sync_id").agg(F.min("collected_at").alias("t")).orderBy("t", "sync_id").collect()
+    current = maintain.empty_tables(spark)
+    for row in order:
+        new, _ = maintain.collection_run(current, raw.filter(F.col("sync_id") == row.sync_id))
+        # Each step's tables are checkpointed, as a scheduled run would persist them.
+        current = {"channels": new["channels"].checkpoint(),
+                   "videos": new["videos"].checkpoint(),
+                   "video_snapshots": current["video_snapshots"].unionByName(
+                       new["video_snapshots"].drop("sync_id")).checkpoint(),
+                   "channel_snapshots": current["channel_snapshots"].unionByName(
+                       new["channel_snapshots"].drop("sync_id")).checkpoint()}
+    ch_cols = schemas.CHANNELS.names
+    assert sorted(current["channels"].select(*ch_cols).collect()) == sorted(at_once["channels"].select(*ch_cols).collect())
+    v_cols = [c for c in schemas.VIDEOS.names if c != "tags"]
+    assert sorted(current["videos"].select(*v_cols).collect()) == sorted(at_once["videos"].select(*v_cols).collect())
+    assert current["video_snapshots"].count() == at_once["video_snapshots"].count()
+    assert current["channel_snapshots"].count() == at_once["channel_snapshots"].count()
