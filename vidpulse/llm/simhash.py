@@ -107,7 +107,7 @@ def _spanning_links(values: np.ndarray, chains: list[tuple[np.uint64, int]]) ->
             for mask, most in chains:
                 near &= np.bitwise_count(differing & mask) <= most
             found = rest[near]
-            yield from ((int(x), int(root)) for x in found.view(np.int64))
+            yield from ((int(x), _signed(int(root))) for x in found.view(np.int64))
             reached.extend(found)
             rest = rest[~near]
 
