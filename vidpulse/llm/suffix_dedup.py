@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document already has, by suffix sorting.
 
 Two documents share a passage if they share a string of 50 bytes. Such strings are
-dealt out so that equal ones meet: each belongs to the least hash among its 16-byte
-substrings, and neighbours with the same one travel together as a fragment of mostly under 84
-bytes. In each bucket the fragments are joined into one text, and its common prefixes are
+dealt out so that equal ones meet: each belongs to the least hash among its 12-byte
+substrings, its anchor, and neighbours with the same one travel together as a fragment of mostly
+under 90 bytes. Only anchors that two documents have are followed. In each bucket the fragments are joined into one text, and its common prefixes are
 derived from the Burrows-Wheeler transform by increasing length: intervals of suffixes that
 start with the same string are extended backwards, breadth first, and each new interval
 marks a border. After 50 rounds, suffixes without a border between them share 50 bytes.
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from vidpulse.llm import text as T
 from vidpulse.llm.tables import read
 
-LENGTH, ANCHOR = 50, 16
-#: Text per bucket; a bucket's fragments hold about four times as much.
+LENGTH, ANCHOR = 50, 12
+#: Text per bucket; its fragments would hold about four times as much if all anchors were shared.
 BUCKET_BYTES = 4 << 20
 #: Ends a fragment in a joined text; no UTF-8 text has this byte.
 END = 0xFF
@@ -41,7 +41,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def fragments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: int = LENGTH
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, size and anchor of the fragments that hold every string of ``length`` bytes within a document."""
+    """Start, size and anchor (48 bits) of the fragments that hold every string of ``length`` bytes within a document."""
     count = len(data) - length + 1
     if count <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
@@ -58,7 +58,7 @@ def fragments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: i
     new[1:] = (np.diff(places) > 1) | (least[places[1:]] != least[places[:-1]])
     new |= np.isin(places, offsets[:-1][long_enough])
     first = np.flatnonzero(new)
-    return places[first], np.diff(np.append(first, len(places))) + length - 1, least[places[first]]
+    return places[first], np.diff(np.append(first, len(places))) + length - 1, least[places[first]] >> np.uint64(16)
 
 
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -149,18 +149,113 @@ def earliest_owner(texts: np.ndarray, sizes: np.ndarray, owners: np.ndarray, len
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(x).tobytes() for x in arrays), 1)
+    """The arrays' bytes, compressed; numbers are stored byte by byte, as their high bytes hardly change."""
+    return zstandard.compress(b"".join(
+        np.ascontiguousarray(np.ascontiguousarray(x).view(np.uint8).reshape(len(x), -1).T).tobytes()
+        for x in arrays), 1)
+
+
+def _unpack(packed: bytes, n: int, kinds: tuple[np.dtype, ...]) -> list[np.ndarray]:
+    """``n`` numbers of each kind, and the bytes that follow."""
+    raw, at, fields = np.frombuffer(zstandard.decompress(packed), np.uint8), 0, []
+    for kind in kinds:
+        size = n * kind.itemsize
+        fields.append(np.ascontiguousarray(raw[at:at + size].reshape(kind.itemsize, n).T).view(kind).ravel())
+        at += size
+    return [*fields, raw[at:]]
+
+
+def _by_bucket(anchors: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket, and where its anchors are."""
+    bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for a, b in zip(bounds, np.append(bounds[1:], len(order))):
+        yield int(bucket[order[a]]), order[a:b]
+
+
+def _batch(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(
+        (pa.int64(), pa.int64(), pa.binary()))], ["bucket", "n", "packed"])
+
+
+_ANCHOR_KINDS = (np.dtype("<i8"), np.dtype("<u8"))
+
+
+def _deal_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Documents and anchors by bucket.
+
+    Of the documents in a chunk that have an anchor, two are enough to show others that it is shared.
+    What that leaves out is known to be shared, and is sent along as such (with a negative count).
+    """
+    for batch, data, offsets in T.chunks(batches, limit=4 << 20):
+        starts, _, anchors = fragments(data, offsets, T.prefix_hashes(data))
+        if not len(starts):
+            continue
+        row = np.searchsorted(offsets, starts, "right") - 1
+        order = np.lexsort((row, anchors))
+        anchors, row = anchors[order], row[order]
+        new = np.diff(anchors, prepend=~anchors[:1]) != 0
+        once = new | (np.diff(row, prepend=-1) != 0)
+        anchors, row, new = anchors[once], row[once], new[once]
+        first = np.flatnonzero(new)
+        rank = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
+        docs = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")[row]
+        sent, out = rank < 2, []
+        for sign, part in ((1, np.flatnonzero(sent)), (-1, np.flatnonzero(~sent))):
+            # known ones may go anywhere: by document, so that a frequent anchor is spread
+            keys = anchors[part] if sign > 0 else docs[part].astype(np.uint64)
+            for key, x in _by_bucket(keys, buckets):
+                x = part[x[np.argsort(row[part[x]], kind="stable")]]
+                out.append((key, sign * len(x), _pack(docs[x], anchors[x])))
+        yield _batch(out)
+
+
+def _shared_anchors(table: pa.Table) -> pa.Table:
+    """(doc_id, anchors) for the anchors of one bucket that at least two documents have."""
+    parts = {True: [], False: []}
+    for n, packed in zip(table.column("n").to_pylist(), table.column("packed").to_pylist()):
+        parts[n > 0].append(_unpack(packed, abs(n), _ANCHOR_KINDS)[:2])
+    docs, anchors = ([np.concatenate(x) for x in zip(*parts[True])] if parts[True]
+                     else [np.empty(0, kind) for kind in _ANCHOR_KINDS])
+    order = np.lexsort((docs, anchors))
+    docs, anchors = docs[order], anchors[order]
+    first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0)
+    last = np.append(first[1:], len(anchors)) - 1
+    shared = np.repeat(docs[first] < docs[last], last - first + 1) if len(first) else np.empty(0, bool)
+    docs = np.concatenate([docs[shared], *[x[0] for x in parts[False]]])
+    anchors = np.concatenate([anchors[shared], *[x[1] for x in parts[False]]])
+    order = np.argsort(docs, kind="stable")
+    docs, anchors = docs[order], anchors[order]
+    first = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1) != 0)
+    ends = np.append(first[1:], len(docs))
+    return pa.table({"doc_id": docs[first],
+                     "anchors": pa.array([anchors[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
 
 
 _KINDS = (np.dtype("<i8"), np.dtype("<u4"), np.dtype("<u4"), np.dtype("<u4"))
 
 
+def _unpacked_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            texts = [zstandard.decompress(x).decode() for x in part.column(1).to_pylist()]
+            yield pa.record_batch([part.column(0), pa.array(texts, pa.large_string()), part.column(2)],
+                                  ["doc_id", "text", "anchors"])
+
+
 def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Fragments by bucket, and the spans that a chunk shows to be repeated without any other."""
-    for batch, data, offsets in T.chunks(batches):
+    """Fragments with shared anchors by bucket, and the spans that a chunk alone shows to be repeated."""
+    for batch, data, offsets in T.chunks(_unpacked_texts(batches), limit=4 << 20):
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         sums = T.prefix_hashes(data)
         starts, sizes, anchors = fragments(data, offsets, sums)
+        if not len(starts):
+            continue
+        wanted = np.unique(np.frombuffer(b"".join(b"".join(x) for x in batch.column(2).to_pylist()), np.uint64))
+        followed = np.isin(anchors, wanted)
+        starts, sizes, anchors = starts[followed], sizes[followed], anchors[followed]
         if not len(starts):
             continue
         row = np.searchsorted(offsets, starts, "right") - 1
@@ -173,38 +268,22 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         sent[order[docs[order] == least]] = True
         gone = np.column_stack([docs[~sent], inner[~sent], inner[~sent] + sizes[~sent]])
         starts, sizes, anchors, docs, inner = (x[sent] for x in (starts, sizes, anchors, docs, inner))
-        bucket = (anchors % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        keys, counts, packed = [], [], []
-        for a, b in zip(bounds, np.append(bounds[1:], len(order))):
-            x = order[a:b]
-            keys.append(int(bucket[x[0]]))
-            counts.append(len(x))
-            packed.append(_pack(docs[x].astype("<i8"), inner[x].astype("<u4"),
-                                (anchors[x] >> np.uint64(32)).astype("<u4"), sizes[x].astype("<u4"),
-                                gather(data, starts[x], sizes[x])))
-        if len(gone):
-            keys.append(keys[int(gone[0, 0]) % len(keys)])
-            counts.append(-len(gone))
-            packed.append(_pack(gone))
-        yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(counts, pa.int64()),
-                               pa.array(packed, pa.binary())], ["bucket", "n", "packed"])
+        out = [(key, len(x), _pack(docs[x].astype("<i8"), inner[x].astype("<u4"),
+                                   (anchors[x] >> np.uint64(16)).astype("<u4"), sizes[x].astype("<u4"),
+                                   gather(data, starts[x], sizes[x]))) for key, x in _by_bucket(anchors, buckets)]
+        for key, x in _by_bucket(gone[:, 0].astype(np.uint64), buckets):
+            out.append((key, -len(x), _pack(*gone[x].T)))
+        yield _batch(out)
 
 
 def _repeated(table: pa.Table) -> pa.Table:
     """(doc_id, start, end) of the repeated spans that the fragments of one bucket show."""
     known, parts = [np.empty((0, 3), np.int64)], []
     for n, packed in zip(table.column("n").to_pylist(), table.column("packed").to_pylist()):
-        raw = zstandard.decompress(packed)
         if n < 0:
-            known.append(np.frombuffer(raw, np.int64).reshape(-1, 3))
-            continue
-        at, fields = 0, []
-        for kind in _KINDS:
-            fields.append(np.frombuffer(raw, kind, n, at))
-            at += n * kind.itemsize
-        parts.append([*fields, np.frombuffer(raw, np.uint8, offset=at)])
+            known.append(np.column_stack(_unpack(packed, -n, (np.dtype("<i8"),) * 3)[:3]))
+        else:
+            parts.append(_unpack(packed, n, _KINDS))
     if parts:
         docs, inner, anchors, sizes, data = (np.concatenate(x) for x in zip(*parts))
         known.append(_compare(docs, inner.astype(np.int64), anchors, sizes.astype(np.int64), data))
@@ -256,7 +335,17 @@ def _compare(docs: np.ndarray, inner: np.ndarray, anchors: np.ndarray, sizes: np
     return np.concatenate(spans)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, packed): the texts compressed, as they are to be shuffled."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [zstandard.compress((text.as_py() or "").encode(), 3) for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, "doc_id bigint, packed binary")
+
+
+def repeated_spans(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """(doc_id, start, end): bytes of ``docs`` (doc_id, text) covered by 50 bytes that a smaller doc_id has too.
 
     Spans of a document may overlap or touch. Texts are compared whole, as they are in the table, and
@@ -266,7 +355,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    dealt = known.mapInArrow(lambda batches: _deal(batches, buckets), "bucket bigint, n bigint, packed binary")
+    shared = (known.mapInArrow(lambda batches: _deal_anchors(batches, buckets), "bucket bigint, n bigint, packed binary")
+              .groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, anchors binary")
+              .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
+    dealt = (_packed_texts(docs) if texts is None else texts).join(shared, "doc_id").select(
+        "doc_id", "packed", "anchors").mapInArrow(
+        lambda batches: _deal(batches, buckets), "bucket bigint, n bigint, packed binary")
     return dealt.groupBy("bucket").applyInArrow(_repeated, "doc_id bigint, start bigint, end bigint")
 
 
@@ -275,14 +369,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A null text is empty. Cuts may fall inside a character, so ``kept`` is binary.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(
+    texts = _packed_texts(docs)
+    spans = repeated_spans(docs, texts).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [zstandard.compress((text.as_py() or "").encode(), 1) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -304,7 +394,6 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, "doc_id bigint, packed binary")
     return texts.join(spans, "doc_id", "left").select("doc_id", "packed", "starts", "ends").mapInArrow(
         rows, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
