@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already has, by suffix sorting.
 
 Two documents share a passage if they share a string of 50 bytes. Such strings are
-dealt out so that equal ones meet: each belongs to the least hash among its 12-byte
+dealt out so that equal ones meet: each belongs to the least hash among its 20-byte
 substrings, its anchor, and neighbours with the same one travel together as a fragment of mostly
 under 90 bytes. Only anchors that two documents have are followed. In each bucket the fragments are joined into one text, and its common prefixes are
 derived from the Burrows-Wheeler transform by increasing length: intervals of suffixes that
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vidpulse.llm import text as T
 from vidpulse.llm.tables import read
 
-LENGTH, ANCHOR = 50, 12
+LENGTH, ANCHOR = 50, 20
 #: Text per bucket; its fragments would hold about four times as much if all anchors were shared.
 BUCKET_BYTES = 4 << 20
 #: Ends a fragment in a joined text; no UTF-8 text has this byte.
