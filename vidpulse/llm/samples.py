@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,16 +12,16 @@ def fold(folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """At most ``per_class`` texts of each label: (doc_id, text, label, weight).
+    """About ``per_class`` texts of each label, or all if it has fewer: (doc_id, text, label, weight).
 
-    ``labels`` is (doc_id, label); rows are drawn by a hash of the id. ``weight`` scales a class to the
-    rows it has in ``labels``. Null labels and null texts are left out.
+    ``labels`` is (doc_id, label). A row is drawn if the hash of its id falls into the share that its
+    class needs, so no class has to meet in one place. ``weight`` scales a class to the rows it has in
+    ``labels``. Null labels and null texts are left out.
     """
     known = labels.where("label is not null").select("doc_id", "label").dropDuplicates(["doc_id"])
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = known.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_class).drop("rank")
     sizes = known.groupBy("label").agg(F.count("*").alias("size"))  # a row per class
-    drawn = drawn.join(F.broadcast(sizes), "label").select(
-        "doc_id", "label", (F.col("size") / F.least("size", F.lit(per_class))).alias("weight"))
-    # at most per_class rows per class, so the broadcast is bounded
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30)
+    drawn = (known.join(F.broadcast(sizes), "label").where(share * F.col("size") < per_class)
+             .select("doc_id", "label", F.greatest(F.lit(1.0), F.col("size") / per_class).alias("weight")))
+    # the share bounds what is broadcast to about per_class rows per class
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")

@@ -336,13 +336,17 @@ def _compare(docs: np.ndarray, inner: np.ndarray, anchors: np.ndarray, sizes: np
 
 
 def _packed_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, packed): the texts compressed, as they are to be shuffled."""
+    """(key, doc_id, packed): the texts compressed, as they are to be shuffled.
+
+    The key is never null, so that an inner and an outer join can share one shuffle.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [zstandard.compress((text.as_py() or "").encode(), 3) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, "doc_id bigint, packed binary")
+    packed = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, "doc_id bigint, packed binary")
+    return packed.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"), "doc_id", "packed")
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
@@ -357,8 +361,8 @@ def repeated_spans(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame
     buckets = 1 + total // BUCKET_BYTES
     shared = (known.mapInArrow(lambda batches: _deal_anchors(batches, buckets), "bucket bigint, n bigint, packed binary")
               .groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, anchors binary")
-              .groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")))
-    dealt = (_packed_texts(docs) if texts is None else texts).join(shared, "doc_id").select(
+              .groupBy(F.coalesce("doc_id", F.lit(0)).alias("key")).agg(F.collect_list("anchors").alias("anchors")))
+    dealt = (_packed_texts(docs) if texts is None else texts).join(shared, "key").select(
         "doc_id", "packed", "anchors").mapInArrow(
         lambda batches: _deal(batches, buckets), "bucket bigint, n bigint, packed binary")
     return dealt.groupBy("bucket").applyInArrow(_repeated, "doc_id bigint, start bigint, end bigint")
@@ -370,7 +374,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     A null text is empty. Cuts may fall inside a character, so ``kept`` is binary.
     """
     texts = _packed_texts(docs)
-    spans = repeated_spans(docs, texts).groupBy("doc_id").agg(
+    spans = repeated_spans(docs, texts).groupBy(F.coalesce("doc_id", F.lit(0)).alias("key")).agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -394,7 +398,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(spans, "doc_id", "left").select("doc_id", "packed", "starts", "ends").mapInArrow(
+    return texts.join(spans, "key", "left").select("doc_id", "packed", "starts", "ends").mapInArrow(
         rows, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
