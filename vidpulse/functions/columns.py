@@ -53,7 +53,7 @@ def format_utc(ts: ColumnOrName, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column
 # ---------------------------------------------------------------- payload values
 
 # Decimal integer text: optional sign, ASCII digits only (no spaces, no fraction).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def coerce_counter(text: ColumnOrName) -> Column:
@@ -71,26 +71,41 @@ DURATION_PATTERN = r"P(?:([0-9]+)D)?T?(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?
 
 
 def duration_seconds(text: ColumnOrName) -> Column:
-    """Whole seconds of an ISO-8601 duration; no match gives 0 (``P1W``, ``PT1.5S`` give 0)."""
+    """Whole seconds of an ISO-8601 duration; no match gives 0 (``P1W``, ``PT1.5S`` give 0).
+
+    A duration beyond the INT range gives 0 as well.
+    """
     t = F.coalesce(_col(text), F.lit(""))
 
     def part(i: int) -> Column:
         return F.coalesce(F.regexp_extract(t, DURATION_PATTERN, i).try_cast("bigint"), F.lit(0))
 
-    total = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
-    return total.try_cast("int")
+    total = part(4)
+    for i, seconds in ((1, 86400), (2, 3600), (3, 60)):
+        total = F.try_add(total, F.try_multiply(part(i), F.lit(seconds)))
+    return F.coalesce(total.try_cast("int"), F.lit(0))
 
 
 # RFC 3339 date-time: date, 'T', time, optional fraction, then Z or a numeric offset.
 RFC3339_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)(?:Z|([+-])([0-9]{2}):([0-5][0-9]))\z"
 )
 
 
 def rfc3339_timestamp(text: ColumnOrName) -> Column:
-    """RFC 3339 text to a timestamp instant; date-only, invalid or other text gives null."""
+    """RFC 3339 text to a timestamp instant; date-only, invalid or other text gives null.
+
+    The offset is subtracted here, as Spark's own cast knows only those in use on Earth.
+    """
     t = _col(text)
-    return F.when(t.rlike(RFC3339_PATTERN), t.try_cast("timestamp"))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, RFC3339_PATTERN, i)
+
+    local = F.concat(part(1), F.lit("Z")).try_cast("timestamp")
+    minutes = F.coalesce(part(3).try_cast("bigint") * 60 + part(4).try_cast("bigint"), F.lit(0))
+    ahead = F.when(part(2) == "-", -minutes).otherwise(minutes)
+    return F.when(t.rlike(RFC3339_PATTERN), F.timestamp_micros(F.unix_micros(local) - ahead * 60_000_000))
 
 
 def pick_thumbnail(high: ColumnOrName, default: ColumnOrName) -> Column:
@@ -125,7 +140,8 @@ def compact_count(n: ColumnOrName) -> Column:
     exact = v.cast("decimal(38,0)")
 
     def scaled(power: int) -> Column:
-        return F.round(exact / F.lit(10**power).cast("decimal(38,0)"), 1)
+        # rounded while still an integer: the quotient alone would be rounded twice
+        return (F.round(exact, 1 - power) / F.lit(10**power).cast("decimal(38,0)")).cast("decimal(20,1)")
 
     def text(d: Column, unit: str) -> Column:
         whole = d == F.floor(d)

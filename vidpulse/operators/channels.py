@@ -107,12 +107,13 @@ def delete_channels(tables: dict[str, DataFrame], requests: DataFrame) -> dict[s
     by_id = ch.join(targets, ch["id"] == targets["t"], "left_semi")
     gone_channels = by_key.select("channel_id").unionByName(by_id.select("channel_id")).distinct()
     channels = ch.join(gone_channels, "channel_id", "left_anti")
+    # children of a channel named by its id go as well, and those of a channel that has no row
+    gone = targets.select(F.col("t").alias("channel_id")).unionByName(gone_channels).distinct()
     vids = tables["videos"]
-    gone_videos = vids.join(targets, vids["channel_id"] == targets["t"], "left_semi").select("video_id")
-    videos = vids.join(targets, vids["channel_id"] == targets["t"], "left_anti")
+    gone_videos = vids.join(gone, "channel_id", "left_semi").select("video_id")
+    videos = vids.join(gone, "channel_id", "left_anti")
     video_snapshots = tables["video_snapshots"].join(gone_videos, "video_id", "left_anti")
-    cs = tables["channel_snapshots"]
-    channel_snapshots = cs.join(targets, cs["channel_id"] == targets["t"], "left_anti")
+    channel_snapshots = tables["channel_snapshots"].join(gone, "channel_id", "left_anti")
     return {"channels": channels, "videos": videos, "video_snapshots": video_snapshots,
             "channel_snapshots": channel_snapshots}
 

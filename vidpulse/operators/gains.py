@@ -76,16 +76,20 @@ def video_gain_velocity(daily: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Per video, its latest day's gain against the mean daily gain of the ``trailing_days`` before.
 
     Works on per-day rows (``daily_video_view_gain``), so no group is larger
-    than the number of days. Days without gains count as 0 in the mean;
-    ``ratio`` is null when that mean is 0.
+    than the number of days. The mean is over the days since the video's first
+    gain, ``trailing_days`` at most, so a new video is not held against days
+    before it was seen. Days without gains count as 0; ``ratio`` is null when
+    that mean is 0.
     """
     num = F.unix_date("day")
     trailing = Window.partitionBy("video_id").orderBy(num).rangeBetween(-trailing_days, -1)
     newest = Window.partitionBy("video_id").orderBy(F.desc("day"))
+    age = num - F.min(num).over(Window.partitionBy("video_id"))
     scored = (daily.withColumn("_prior", F.coalesce(F.sum("gain").over(trailing), F.lit(0)))
+                   .withColumn("_days", F.greatest(F.lit(1), F.least(F.lit(trailing_days), age)))
                    .withColumn("_r", F.row_number().over(newest))
                    .filter(F.col("_r") == 1))
-    mean = F.col("_prior").cast("double") / F.lit(float(trailing_days))
+    mean = F.col("_prior").cast("double") / F.col("_days")
     return scored.select("video_id", "channel_id", F.col("day").alias("last_day"),
                          F.col("gain").alias("last_gain"), mean.alias("trailing_mean"),
                          F.when(mean > 0, F.col("gain") / mean).alias("ratio"))

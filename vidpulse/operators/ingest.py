@@ -27,8 +27,12 @@ def distinct_attempts(raw: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is valid JSON whose top level is an object."""
-    return F.coalesce(F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{"), F.lit(False))
+    """True when ``body`` is valid JSON whose top level is an object.
+
+    The text is read as the only item of an array, so text after the object is an error.
+    """
+    items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce((items == 1) & body.rlike(r"^\s*\{(?s:.*)\}\s*\z"), F.lit(False))
 
 
 def triage_label(status: Column, body: Column) -> Column:

@@ -149,10 +149,10 @@ def readings_per_day(vs: DataFrame) -> DataFrame:
 
     Copies of a reading share its day and video, so one (day, id) grouping
     removes them; the per-day counts then combine map-side, and the video
-    count is a HyperLogLog++ sketch (2% relative standard deviation).
+    count is a HyperLogLog++ sketch (1% relative standard deviation).
     """
     per_reading = (vs.groupBy(C.utc_day("collected_at").alias("day"), "id")
                      .agg(F.min("video_id").alias("video_id")))
     return (per_reading.groupBy("day")
                        .agg(F.count(F.lit(1)).alias("readings"),
-                            F.approx_count_distinct("video_id", 0.02).alias("videos")))
+                            F.approx_count_distinct("video_id", 0.01).alias("videos")))

@@ -109,10 +109,11 @@ FROM ({CHANNEL_VIEW_GAINS_SQL}) GROUP BY 1, 2
 VIDEO_GAIN_VELOCITY_SQL = f"""
 WITH d AS ({DAILY_VIDEO_VIEW_GAIN_SQL}),
 s AS (SELECT d.*, coalesce((SELECT sum(p.gain) FROM d p WHERE p.video_id = d.video_id
-                            AND p.day >= d.day - 7 AND p.day < d.day), 0) AS prior
+                            AND p.day >= d.day - 7 AND p.day < d.day), 0) AS prior,
+             greatest(1, least(7, d.day - min(d.day) OVER (PARTITION BY video_id))) AS days
       FROM d QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY day DESC) = 1)
-SELECT video_id, channel_id, day AS last_day, gain AS last_gain, prior / 7.0 AS trailing_mean,
-       CASE WHEN prior > 0 THEN gain / (prior / 7.0) END AS ratio
+SELECT video_id, channel_id, day AS last_day, gain AS last_gain, prior / CAST(days AS DOUBLE) AS trailing_mean,
+       CASE WHEN prior > 0 THEN gain / (prior / CAST(days AS DOUBLE)) END AS ratio
 FROM s
 """
 

@@ -95,9 +95,15 @@ def api_call_accounting(spark: SparkSession, root: str) -> DataFrame:
     return ingest.api_call_accounting(Tables(spark, root).api_responses)
 
 
-def current_tables(t: Tables) -> dict[str, DataFrame]:
-    return {"channels": t.channels, "videos": t.videos,
-            "video_snapshots": t.video_snapshots, "channel_snapshots": t.channel_snapshots}
+def current_tables(t: Tables, appended: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The four tables; readings include those that earlier runs wrote to the ``appended`` paths."""
+    tables = {"channels": t.channels, "videos": t.videos,
+              "video_snapshots": t.video_snapshots, "channel_snapshots": t.channel_snapshots}
+    for name, path in (appended or {}).items():
+        if io.path_exists(t.spark, path):
+            written = io.read_readings(t.spark, path, name)
+            tables[name] = tables[name].select(written.columns).unionByName(written)
+    return tables
 
 
 def write_run(spark: SparkSession, new_tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
@@ -114,10 +120,14 @@ def write_run(spark: SparkSession, new_tables: dict[str, DataFrame], base: str)
 
 
 def collection_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply all landed responses to the tables; write them and report each sync's outcome."""
+    """Apply all landed responses to the tables; write them and report each sync's outcome.
+
+    Running it again with the same ``out`` appends no reading twice.
+    """
     t = Tables(spark, root)
-    new_tables, report = maintain.collection_run(current_tables(t), t.api_responses)
     base = out or run_dir(t.spark, "collection_run")
+    appended = {name: f"{base}/{name}" for name in ("channel_snapshots", "video_snapshots")}
+    new_tables, report = maintain.collection_run(current_tables(t, appended), t.api_responses)
     write_run(t.spark, new_tables, base)
     report.write.mode("overwrite").parquet(f"{base}/outcomes")
     return t.spark.read.parquet(f"{base}/outcomes")
@@ -143,9 +153,9 @@ def upsert_videos(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 def _appended(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
     t = Tables(spark, root)
-    new_tables, _ = maintain.collection_run(current_tables(t), t.api_responses)
-    rows = new_tables[name]
     path = out or f"{run_dir(t.spark, name)}/{name}"
+    new_tables, _ = maintain.collection_run(current_tables(t, {name: path}), t.api_responses)
+    rows = new_tables[name]
     io.write_readings(rows, path, mode="append")
     return t.spark.read.parquet(path).drop("collected_date")
 

@@ -28,7 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for lineage cuts and job output.
 
     This is ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-    warehouse folder, which is shared storage on a cluster as well.
+    warehouse folder. On a cluster that must be set too: its default is a folder on
+    the driver's own disk, which executors cannot see, and raises an error.
     """
     for key in ("spark.checkpoint.dir",):
         value = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
@@ -37,6 +38,10 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    conf = spark.sparkContext.getConf()
+    if not conf.get("spark.master", "local").startswith("local") or "local-cluster" in conf.get("spark.master", ""):
+        if not conf.contains("spark.sql.warehouse.dir"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

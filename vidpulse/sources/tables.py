@@ -78,6 +78,12 @@ def read_readings(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_dimension(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a dimension table as plain Parquet."""
     df.write.mode(mode).parquet(path)
