@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["channels", "videos", "video_snapshots", "channel_snapshots", "api_responses",
-          "channel_requests", "browse_requests", "api_keys"]
+          "channel_requests", "browse_requests", "api_keys", "api_attempt_keys"]
 
 
 def data_root(scale: str) -> str:

@@ -8,9 +8,9 @@ import math
 import pytest
 
 from compare import compare, data_root, duckdb_frame
-from vidpulse.plans import catalog, channels, gains, ingest, metrics, series
+from vidpulse.plans import catalog, channels, gains, ingest, metrics, series, upkeep
 
-MODULES = [series, gains, catalog, channels, metrics, ingest]
+MODULES = [series, gains, catalog, channels, metrics, ingest, upkeep]
 
 
 def jobs_with_sql():
