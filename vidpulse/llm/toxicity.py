@@ -1,9 +1,9 @@
 """Toxic documents, told by how well zstandard compresses their passages with two dictionaries.
 
-One dictionary is trained on ordinary text, the other on the passages that set toxic
-texts apart. A passage of a few words that gets clearly shorter once the second dictionary
-is added to the first speaks for toxicity; thresholds on these gains are calibrated on
-labelled texts that the dictionaries have not seen.
+One dictionary is trained on ordinary text, the other on the words that set toxic texts
+apart. Every word of a text is a window. It speaks for toxicity if it gets clearly shorter
+once the second dictionary is added to the first, and next to nothing is left of it then;
+both thresholds are calibrated on labelled texts that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,19 +25,27 @@ from vidpulse.llm.tables import read
 
 #: Most labelled texts of each class that are used for training.
 PER_CLASS = 2000
-#: Words in a passage, and bytes after which a longer word is cut.
+#: Words in a training passage, and bytes after which a longer word is cut.
 PASSAGE, LONGEST_WORD = 5, 64
 #: A stem is characteristic if toxic texts have it this many times as often, and at least so many have it.
 ODDS, MIN_TEXTS = 15, 6
+#: Follows every window and ends every dictionary: zstandard finds no match in the last bytes of its input.
+TAIL = b"\n0123456789ABCDEFGHIJKLMNOP\n"
 PUNCTUATION = b".,;:!?\"'()[]#*$%&|<>-"
 
 
 @dataclass
 class ToxicityModel:
-    """Dictionary contents, and a logistic function of the gains."""
+    """Dictionary contents, thresholds of a telling window, and a logistic function of their number.
+
+    A window is telling if the toxic dictionary saves ``least_saved`` bytes or more and leaves
+    ``most_left`` or fewer.
+    """
 
     ordinary: bytes
     toxic: bytes
+    least_saved: int
+    most_left: int
     centre: np.ndarray
     weights: np.ndarray
 
@@ -67,22 +77,34 @@ def _compressor(content: bytes):
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
 
-def _dictionary(size: int, samples: list[bytes]) -> bytes:
+def _dictionary(size: int, samples: list[bytes], segment: int) -> bytes:
     """A trained dictionary, or the samples themselves where they are too few to train on."""
     if not samples:
         return b" " * 8
     try:
-        return zstandard.train_dictionary(size, samples * max(1, 3000 // len(samples)), k=16, d=6).as_bytes()
+        return zstandard.train_dictionary(size, samples * max(1, 3000 // len(samples)), k=segment, d=6).as_bytes()
     except zstandard.ZstdError:
         return b"".join(samples)[-size:].rjust(8)
 
 
-def gains(text: str, plain, both) -> np.ndarray:
-    """What the passages of a text tell: greatest gain, three greatest, and shares above thresholds."""
-    saved = np.array([len(plain(p)) - len(both(p)) for p in passages(split_words(text))] or [0])
-    top = np.sort(saved)[-3:].sum()
-    return np.array([min(saved.max(), 12), min(top, 30), (saved >= 3).mean(), (saved >= 4).mean(),
-                     np.log1p((saved >= 5).sum()), np.log1p(len(saved))])
+def window_lengths(model: ToxicityModel):
+    """A function of a word: bytes that the toxic dictionary saves on it, and bytes that it leaves."""
+    plain, both = _compressor(model.ordinary + TAIL), _compressor(model.ordinary + model.toxic + TAIL)
+    nothing = len(both(TAIL))
+
+    @lru_cache(maxsize=1 << 18)
+    def lengths(word: bytes) -> tuple[int, int]:
+        window = b" " + word + b" " + TAIL
+        left = len(both(window))
+        return len(plain(window)) - left, left - nothing
+
+    return lengths
+
+
+def features(words: list[bytes], lengths, least_saved: int, most_left: int) -> list[float]:
+    """Whether a text has telling windows, how many, and how many windows in all."""
+    found = sum(saved >= least_saved and left <= most_left for saved, left in map(lengths, words))
+    return [float(found > 0), np.log1p(found), np.log1p(len(words))]
 
 
 def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
@@ -106,29 +128,39 @@ def train(sample: list[tuple[str, int, float]]) -> ToxicityModel:
         sizes[toxic] += 1
     telling = {stem for stem, n in counts[1].items()
                if n >= MIN_TEXTS and n / sizes[1] >= ODDS * (counts[0][stem] + 0.5) / sizes[0]}
-    apart = [p for words, (_, toxic, _) in zip(tokens, learn) if toxic
-             for p in passages([w for w in words if not telling.isdisjoint(stems(w))])]
+    # repeated, so that any 32 bytes that the training picks hold a whole word of usual length
+    apart = [(b" " + w + b" ") * 4 for words, (_, toxic, _) in zip(tokens, learn) if toxic
+             for w in words if not telling.isdisjoint(stems(w))]
     common = [p for words, (_, toxic, _) in zip(tokens, learn) if not toxic for p in passages(words)][:60_000]
-    model = ToxicityModel(_dictionary(8192, common), _dictionary(2048, apart), np.zeros(0), np.zeros(0))
-    plain, both = _compressor(model.ordinary), _compressor(model.ordinary + model.toxic)
+    model = ToxicityModel(_dictionary(8192, common, 16), _dictionary(4096, apart, 32), 0, 0, np.zeros(0), np.zeros(0))
     tune = sample[::3] or [("", 0, 1.0)]
-    x = np.array([gains(text, plain, both) for text, _, _ in tune])
+    texts, lengths = [split_words(text) for text, _, _ in tune], window_lengths(model)
+    y, weight = np.array([y for _, y, _ in tune]), np.array([w for _, _, w in tune])
+
+    pairs = [set(map(lengths, words)) for words in texts]
+
+    def misses(thresholds: tuple[int, int]) -> float:
+        found = np.array([any(saved >= thresholds[0] and left <= thresholds[1] for saved, left in seen)
+                          for seen in pairs])
+        return float((weight * (found != y)).sum())
+
+    model.least_saved, model.most_left = min(product(range(2, 7), range(2, 7)), key=misses)
+    x = np.array([features(words, lengths, model.least_saved, model.most_left) for words in texts])
     model.centre = np.stack([x.mean(axis=0), x.std(axis=0) + 1e-6])
-    model.weights = logistic((x - model.centre[0]) / model.centre[1], np.array([y for _, y, _ in tune]),
-                             np.array([w for _, _, w in tune]))
+    model.weights = logistic((x - model.centre[0]) / model.centre[1], y, weight)
     return model
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) per row of ``docs`` (doc_id, text): the chance that the text is toxic.
 
-    Every passage of the text counts. A null or empty text gets the score of one without any gain.
+    Every word of the text counts. A null or empty text gets the score of one without telling words.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain, both = _compressor(model.ordinary), _compressor(model.ordinary + model.toxic)
+        lengths = window_lengths(model)
         for batch in batches:
-            x = np.array([gains(text.as_py() or "", plain, both) for text in batch.column(1)]).reshape(
-                -1, model.centre.shape[1])
+            x = np.array([features(split_words(text.as_py() or ""), lengths, model.least_saved, model.most_left)
+                          for text in batch.column(1)]).reshape(-1, model.centre.shape[1])
             margin = (x - model.centre[0]) / model.centre[1] @ model.weights[:-1] + model.weights[-1]
             yield pa.record_batch([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))],
                                   ["doc_id", "score"])
