@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from vidpulse.functions import columns as C
 from vidpulse.operators import gains, ingest
 from vidpulse.plans import ingest as jobs
 from vidpulse.sources import exports
+from vidpulse.sources import tables as io
 
 
 def values(spark, texts, column, kind="string"):
@@ -43,13 +45,40 @@ def test_velocity_of_a_new_video(spark):
     assert (row.last_gain, row.trailing_mean, row.ratio) == (20, 5.0, 4.0)
 
 
-def test_second_run_into_the_same_tables_adds_nothing(spark, tmp_path):
-    root, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path / "run")
-    counts = []
-    for _ in range(2):
-        jobs.collection_run(spark, root, out).count()
-        counts.append([spark.read.parquet(f"{out}/{name}").count() for name in ("video_snapshots", "channel_snapshots")])
-    assert counts[0] == counts[1] and min(counts[0]) > 0
+def test_runs_into_the_same_tables(spark, tmp_path):
+    given, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(tmp_path / "run")
+    halves = [tmp_path / "first", tmp_path / "second"]  # the same tables; half of the syncs has landed in each
+    raw = io.read_table(spark, given, "api_responses")
+    for i, half in enumerate(halves):
+        half.mkdir()
+        for name in ("channels", "videos", "video_snapshots", "channel_snapshots"):
+            os.symlink(f"{given}/{name}.parquet", half / f"{name}.parquet")
+        raw.filter(F.pmod(F.xxhash64("sync_id"), F.lit(2)) == i).write.parquet(f"{half}/api_responses.parquet")
+
+    def tables():
+        return {name: sorted(map(str, df.drop("id").collect()))
+                for name, df in jobs.collected_tables(spark, given, out).items()}
+
+    jobs.collection_run(spark, str(halves[0]), out)
+    after_first = tables()
+    (written,) = glob.glob(f"{out}/video_snapshots/run=*")
+    shutil.copytree(written, f"{out}/video_snapshots/run=00000002-interrupted")  # has no report, so it does not count
+    assert tables() == after_first
+    jobs.collection_run(spark, str(halves[1]), out)
+    both = tables()
+    assert len(both["video_snapshots"]) > len(after_first["video_snapshots"])
+    jobs.collection_run(spark, given, out)
+    assert tables() == both
+
+    at_once = str(tmp_path / "at_once")
+    jobs.collection_run(spark, given, at_once)
+    whole = jobs.collected_tables(spark, given, at_once)
+    for name in ("video_snapshots", "channel_snapshots"):
+        assert both[name] == sorted(map(str, whole[name].drop("id").collect()))
+        old = io.read_table(spark, given, name)
+        new = whole[name].filter(F.col("id") > old.agg(F.max("id")).first()[0]).orderBy("id").collect()
+        assert len(new) == len({r.id for r in new}) == whole[name].count() - old.count() > 0
+        assert [r.collected_at for r in new] == sorted(r.collected_at for r in new)
 
 
 def test_csv_file_for_a_channel_without_videos(spark, tmp_path):

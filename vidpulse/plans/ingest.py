@@ -9,14 +9,20 @@ folder) and return a report.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidpulse import schemas
 from vidpulse.operators import ingest, maintain
+from vidpulse.operators.ranking import materialized
 from vidpulse.plans.common import Tables
 from vidpulse.session import run_dir
 from vidpulse.sources import tables as io
 
+READINGS = ["channel_snapshots", "video_snapshots"]
+
 
 def triage_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every landed attempt labelled ok, quota, error or malformed."""
@@ -119,18 +125,56 @@ def write_run(spark: SparkSession, new_tables: dict[str, DataFrame], base: str)
     return written
 
 
+def collected_tables(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """The four complete tables as the collection runs into ``out`` left them.
+
+    Dimensions come from the last finished run; readings are those below ``root`` and those
+    that finished runs added. What an interrupted run left behind is not read.
+    """
+    t = Tables(spark, root)
+    tables, runs = current_tables(t), io.finished_runs(t.spark, f"{out}/outcomes")
+    if runs:
+        for name in ["channels", "videos"]:
+            tables[name] = io.read_dimension(t.spark, f"{out}/{name}/run={runs[-1]}", name)
+        for name in READINGS:
+            added = _added_readings(t.spark, out, name, runs)
+            tables[name] = tables[name].select(added.columns).unionByName(added)
+    return tables
+
+
+def _added_readings(spark: SparkSession, out: str, name: str, runs: list[str]) -> DataFrame:
+    schema = schemas.TABLES[name]
+    rows = spark.read.schema(schema).parquet(f"{out}/{name}")
+    return rows.filter(F.col("run").isin(runs)).select(*schema.names)
+
+
 def collection_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply all landed responses to the tables; write them and report each sync's outcome.
 
-    Running it again with the same ``out`` appends no reading twice.
+    Runs into the same ``out``, one at a time, build on each other:
+    :func:`collected_tables` reads the result. A sync that an earlier run applied changes
+    nothing. The report is written last and marks the run as finished, so an interrupted run
+    can simply be repeated.
     """
     t = Tables(spark, root)
     base = out or run_dir(t.spark, "collection_run")
-    appended = {name: f"{base}/{name}" for name in ("channel_snapshots", "video_snapshots")}
-    new_tables, report = maintain.collection_run(current_tables(t, appended), t.api_responses)
-    write_run(t.spark, new_tables, base)
-    report.write.mode("overwrite").parquet(f"{base}/outcomes")
-    return t.spark.read.parquet(f"{base}/outcomes")
+    runs = io.finished_runs(t.spark, f"{base}/outcomes")
+    run = f"{len(runs) + 1:08d}-{uuid.uuid4().hex[:8]}"
+    tables = collected_tables(t.spark, root, base)
+    # written once, so that the bodies are shuffled once for all that is parsed from them
+    staged = maintain.stage_final(materialized(ingest.final_attempts(t.api_responses)))
+    if runs:
+        staged = maintain.not_applied(staged, t.spark.read.parquet(f"{base}/outcomes"))
+    io.write_dimension(maintain.upsert_channels(tables["channels"], staged["lookups"]), f"{base}/channels/run={run}",
+                       mode="error")
+    io.write_dimension(maintain.upsert_videos(tables["videos"], staged["details"]), f"{base}/videos/run={run}",
+                       mode="error")
+    for name in READINGS:
+        highest = tables[name].agg(F.max("id")).first()[0] or 0
+        rows = maintain.number_readings(staged[name], highest).drop("sync_id")
+        io.write_readings(rows, f"{base}/{name}/run={run}", mode="error")
+    staged["report"].write.parquet(f"{base}/outcomes/run={run}")
+    return t.spark.read.parquet(f"{base}/outcomes/run={run}")
 
 
 def upsert_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

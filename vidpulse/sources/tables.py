@@ -84,6 +84,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def finished_runs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``run=<name>`` folders below ``path`` that were written to the end, oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().getName().removeprefix("run=") for f in found or [])
+
+
 def write_dimension(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a dimension table as plain Parquet."""
     df.write.mode(mode).parquet(path)
