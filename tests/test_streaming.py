@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import data_root
 from vidpulse import schemas
 from vidpulse.operators import gains, maintain, series
+from vidpulse.plans import ingest as ingest_jobs
 from vidpulse.sources import tables as io
 from vidpulse.streaming import collection, hourly, latest
 
@@ -120,6 +121,22 @@ def test_collection_stream_equals_one_run_in_any_order(spark, tmp_path):
     assert rows_of(collection.sync_report(staged), out_cols) == rows_of(report, out_cols)
 
 
+def test_stream_writes_the_tables_of_one_run(spark, tmp_path):
+    root = data_root("sf0.001")
+    raw = io.read_table(spark, root, "api_responses")
+    landing, staging, ckpt = (str(tmp_path / name) for name in ("landing", "staging", "ckpt"))
+    for part, name in ((1, "b1"), (0, "b0"), (1, "b1_again")):
+        raw.filter(F.pmod(F.xxhash64("sync_id"), F.lit(2)) == part).write.json(f"{landing}/{name}")
+        collection.start_collection(spark, f"{landing}/*", staging, ckpt).awaitTermination()
+    streamed, at_once = str(tmp_path / "streamed"), str(tmp_path / "at_once")
+    ingest_jobs.write_collected(spark, root, streamed,
+                                collection.each_sync_once(collection.read_staged(spark, staging)))
+    ingest_jobs.collection_run(spark, root, at_once)
+    written, expected = (ingest_jobs.collected_tables(spark, root, out) for out in (streamed, at_once))
+    for name in expected:
+        assert sorted(map(str, written[name].collect())) == sorted(map(str, expected[name].collect()))
+
+
 def test_latest_stream_on_rocksdb_state_store(spark, tmp_path):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider, None)

@@ -157,12 +157,17 @@ def collection_run(spark: SparkSession, root: str, out: str | None = None) -> Da
     can simply be repeated.
     """
     t = Tables(spark, root)
-    base = out or run_dir(t.spark, "collection_run")
+    # written once, so that the bodies are shuffled once for all that is parsed from them
+    staged = maintain.stage_final(materialized(ingest.final_attempts(t.api_responses)))
+    return write_collected(t.spark, root, out or run_dir(t.spark, "collection_run"), staged)
+
+
+def write_collected(spark: SparkSession, root: str, base: str, staged: dict[str, DataFrame]) -> DataFrame:
+    """Add what was staged, each sync once, to the tables below ``base`` as one run; return its report."""
+    t = Tables(spark, root)
     runs = io.finished_runs(t.spark, f"{base}/outcomes")
     run = f"{len(runs) + 1:08d}-{uuid.uuid4().hex[:8]}"
     tables = collected_tables(t.spark, root, base)
-    # written once, so that the bodies are shuffled once for all that is parsed from them
-    staged = maintain.stage_final(materialized(ingest.final_attempts(t.api_responses)))
     if runs:
         staged = maintain.not_applied(staged, t.spark.read.parquet(f"{base}/outcomes"))
     io.write_dimension(maintain.upsert_channels(tables["channels"], staged["lookups"]), f"{base}/channels/run={run}",

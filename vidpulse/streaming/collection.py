@@ -5,7 +5,8 @@ Every micro-batch is staged with ``maintain.stage_batch``: channel lookups,
 video details, new readings and the sync report are written to per-epoch
 folders with overwrite, so a batch replayed after a restart rewrites the same
 files. The four tables are the upsert of the base tables with everything
-staged so far (``current_tables``); upserts pick rows by collection time, so
+staged so far (``current_tables``; ``plans.ingest.write_collected`` writes
+them from ``each_sync_once``); upserts pick rows by collection time, so
 the result is the same for any split into batches and any batch order, and
 generated reading ids make repeated landings of a sync add nothing.
 """
@@ -66,6 +67,13 @@ def current_tables(base: dict[str, DataFrame], staged: dict[str, DataFrame]) ->
     return out
 
 
+def each_sync_once(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The staged rows with the report and readings of a sync that landed repeatedly taken once."""
+    return staged | {"report": sync_report(staged),
+                     "channel_snapshots": staged["channel_snapshots"].dropDuplicates(["sync_id"]),
+                     "video_snapshots": staged["video_snapshots"].dropDuplicates(["sync_id", "video_id"])}
+
+
 def sync_report(staged: dict[str, DataFrame]) -> DataFrame:
     """One outcome row per distinct sync (a sync landed twice reports once)."""
     return staged["report"].dropDuplicates(["sync_id"]).select("sync_id", "channel_id", "outcome", "videos_saved")
