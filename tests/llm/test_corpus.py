@@ -155,6 +155,32 @@ def test_boilerplate_lines_go(spark):
     assert set(kept) == set(range(30)) and all("ights" not in row.text for row in kept.values())
 
 
+def test_template_lines_are_boilerplate_but_those_of_near_copies_are_not(spark):
+    rng = random.Random(8)
+
+    def line(n: int = 8) -> str:
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(n))
+
+    rows, templates = [], {}
+    for host in range(12):
+        templates[f"t{host}"] = {line() for _ in range(6)}
+        rows += [(f"t{host}", "\n".join([*templates[f"t{host}"], line(), line()])) for _ in range(30)]
+    article = [line(40) for _ in range(3)]
+    for i in range(40):
+        words = article[i % 3].split()
+        words[i % 40] = f"changed{i}"
+        rows.append(("copies", "\n".join([*article[:i % 3], " ".join(words), *article[i % 3 + 1:]])))
+    docs = spark.createDataFrame([(i, t, None, h, None, None) for i, (h, t) in enumerate(rows)], SCHEMA)
+    found = {}
+    for row in quality_rules.boilerplate_lines(quality_rules.measure(docs)).collect():
+        found.setdefault(row.host, set()).add(row.hash)
+    hashes = spark.createDataFrame([(h, x) for h, lines in templates.items() for x in lines], "host string, line string")
+    expected = {}
+    for row in hashes.select("host", quality_rules.line_hash(F.col("line")).alias("hash")).collect():
+        expected.setdefault(row.host, set()).add(row.hash)
+    assert found == expected
+
+
 def test_benchmark_overlap(spark, docs, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     passage = texts[20].split("\n")[0].split(". ")[1]

@@ -19,6 +19,8 @@ REPEAT_WINDOW = 5
 
 #: A line is boilerplate from this many different documents of its host on, and from this share of them.
 MIN_LINE_DOCUMENTS, MIN_LINE_SHARE = 20, 0.002
+#: Texts whose so many smallest word hashes are equal count as copies of one document.
+SIGNATURE_WORDS = 16
 #: A document is depleted if less than this share of its words is left.
 MIN_LEFT_SHARE = 0.3
 
@@ -54,8 +56,10 @@ def _repeated_positions(packed: Column, bits: Column) -> Column:
 def measure(docs: DataFrame) -> DataFrame:
     """Counts over each whole text of ``docs`` (doc_id, text, source), and its lines.
 
-    Columns: doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and lines, an
-    array of (hash, number of words) for the lines with a word. A null text has no words and no lines.
+    Columns: doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, document, and
+    lines, an array of (hash, number of words) for the lines with a word. ``document`` is a hash of the
+    smallest word hashes: copies share it, and so do most near copies. A null text has no words, no
+    lines and no ``document``.
     """
     text = F.coalesce("text", F.lit(""))
     symbols = text
@@ -73,6 +77,8 @@ def measure(docs: DataFrame) -> DataFrame:
         .alias("lines"),
         F.transform("words", lambda x: F.xxhash64(x)).alias("hashes"),
         F.length(F.bin(n.cast("bigint"))).alias("bits"))
+    hashed = hashed.withColumn("document", F.when(F.size("hashes") > 0, F.xxhash64(
+        F.slice(F.sort_array(F.array_distinct("hashes")), 1, SIGNATURE_WORDS))))
     packed = hashed.withColumn("packed", F.when(F.size("hashes") >= REPEAT_WINDOW, _packed_windows(
         F.col("hashes"), F.col("bits")))).drop("hashes")
     places = packed.withColumn("places", _repeated_positions(F.col("packed"), F.col("bits"))).drop("packed")
@@ -82,7 +88,7 @@ def measure(docs: DataFrame) -> DataFrame:
             F.coalesce(F.get("places", i + 1) - x, F.lit(REPEAT_WINDOW).cast("bigint")))),
         F.lit(0).cast("bigint"), lambda total, x: total + x)
     return places.select("doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"), "lines")
+                         F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_repeat_words"), "document", "lines")
 
 
 def boilerplate_lines(measured: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS,
@@ -90,12 +96,12 @@ def boilerplate_lines(measured: DataFrame, min_documents: int = MIN_LINE_DOCUMEN
     """(host, hash) of the lines that too many different documents of a host share.
 
     Copies must not make a text look like boilerplate: finding them is another job. Documents are
-    told apart by the smallest hash of their lines, which exact copies share and near copies mostly
-    share, and a line counts only if at least half of its documents are different in that sense.
+    told apart by several of their smallest word hashes together, which near copies mostly share, but
+    which the lines of a template cannot decide alone if about one word in twenty is a page's own. A line
+    counts only if at least half of its documents are different in that sense.
     """
-    lines = measured.select("host", F.array_min("lines.hash").alias("document"), F.explode(
-        F.array_distinct("lines.hash")).alias("hash"))
-    hosts = (measured.select("host", F.array_min("lines.hash").alias("document")).distinct()
+    lines = measured.select("host", "document", F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    hosts = (measured.select("host", "document").distinct()
              .groupBy("host").agg(F.count("document").alias("different")))
     counts = (lines.groupBy("host", "hash", "document").agg(F.count("*").alias("copies"))
               .groupBy("host", "hash").agg(F.count("*").alias("documents"), F.sum("copies").alias("copies"))
@@ -118,7 +124,7 @@ def judge(docs: DataFrame) -> DataFrame:
     lost = (lines.join(frequent, lines["of"].eqNullSafe(frequent["host"]) & (F.col("line") == F.col("hash")))
             .groupBy("doc_id").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed")))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    return (measured.drop("lines").join(lost, "doc_id", "left")
+    return (measured.drop("lines", "document").join(lost, "doc_id", "left")
             .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT_SHARE * F.col("n_words")))
             .drop("lost"))
 
