@@ -181,6 +181,28 @@ def test_template_lines_are_boilerplate_but_those_of_near_copies_are_not(spark):
     assert found == expected
 
 
+def test_boilerplate_share_is_the_same_on_large_hosts(spark):
+    # 1 % of a host's pages share a line by chance, 5 % a footer, and 5 % the short line of a list
+    def own(i: int, n: int) -> str:
+        return " ".join(f"w{i}x{k}" for k in range(n))
+
+    lines = {0: "a line that recurs by chance", 1: "the footer of this host", 2: "Les."}
+    rows = [(i, own(i, 12), None, "h", None, None) for i in range(4000)]
+    for first, count, k in ((0, 40, 0), (100, 200, 1), (400, 200, 2)):
+        rows[first:first + count] = [(i, f"{own(i, 12)}\n{lines[k]}", None, "h", None, None)
+                                     for i in range(first, first + count)]
+    judged = by_id(quality_rules.judge(spark.createDataFrame(rows, SCHEMA)))
+    assert {i for i, row in judged.items() if row.removed} == {*range(100, 300), *range(400, 600)}
+
+
+def test_short_lines_deplete_only_what_is_too_short(spark):
+    short = [f"go {i}" for i in range(20)]
+    rows = [(i, "\n".join([" ".join(f"w{i}x{k}" for k in range(12 if i % 2 else 5)), *short]), None, "h", None, None)
+            for i in range(40)]
+    judged = by_id(quality_rules.judge(spark.createDataFrame(rows, SCHEMA)))
+    assert all(len(row.removed) == 20 and row.kept == (i % 2 == 1) for i, row in judged.items())
+
+
 def test_benchmark_overlap(spark, docs, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     passage = texts[20].split("\n")[0].split(". ")[1]

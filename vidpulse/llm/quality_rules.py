@@ -17,12 +17,16 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
-#: A line is boilerplate from this many different documents of its host on, and from this share of them.
-MIN_LINE_DOCUMENTS, MIN_LINE_SHARE = 20, 0.002
+#: A line is boilerplate if this share of its host's different documents has it; on small hosts, so many must.
+MIN_LINE_SHARE, MIN_LINE_DOCUMENTS = 0.04, 20
 #: Texts whose so many smallest word hashes are equal count as copies of one document.
 SIGNATURE_WORDS = 16
+#: Texts with fewer words are too short.
+MIN_WORDS = 10
 #: A document is depleted if less than this share of its words is left.
 MIN_LEFT_SHARE = 0.3
+#: Lines with fewer words may recur by chance; they alone deplete no document that is still long enough.
+MIN_LINE_WORDS = 4
 
 
 def words(text: Column) -> Column:
@@ -115,18 +119,21 @@ def judge(docs: DataFrame) -> DataFrame:
 
     Extra columns are ignored. A null or empty text fails the base rules. A null source is a host of its
     own. Rows that share a doc_id are judged one by one, but removed lines are those of all of them.
+    Removed lines of few words do not count towards depletion, unless too few words are left at all.
     """
-    measured = materialize(measure(docs), "quality").withColumn("base_failed", (F.col("n_words") < 10) | (
+    measured = materialize(measure(docs), "quality").withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     frequent = boilerplate_lines(measured)
     lines = measured.select("doc_id", F.col("host").alias("of"), F.explode("lines").alias("line")).select(
         "doc_id", "of", F.col("line.hash").alias("line"), F.col("line.words").alias("words"))
     lost = (lines.join(frequent, lines["of"].eqNullSafe(frequent["host"]) & (F.col("line") == F.col("hash")))
-            .groupBy("doc_id").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed")))
+            .groupBy("doc_id").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed"),
+                                  F.sum(F.when(F.col("words") < MIN_LINE_WORDS, F.col("words"))).alias("short")))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
+    telling = F.when(left < MIN_WORDS, F.col("n_words")).otherwise(F.col("n_words") - F.coalesce("short", F.lit(0)))
     return (measured.drop("lines", "document").join(lost, "doc_id", "left")
-            .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT_SHARE * F.col("n_words")))
-            .drop("lost"))
+            .withColumn("kept", ~F.col("base_failed") & (left >= MIN_LEFT_SHARE * telling))
+            .drop("lost", "short"))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
