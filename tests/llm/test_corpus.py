@@ -135,6 +135,14 @@ def test_archive_round_trip(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "a" / "payloads")).count() == 4
 
 
+def test_archive_keeps_payloads_of_missing_and_repeated_ids(spark, tmp_path):
+    rows = [(1, "copy"), (None, "copy"), (None, "only here"), (-1, "of page -1"), (2, "first"), (2, "second"), (3, "first")]
+    warc.write_archive(spark.createDataFrame([(i, "u", html) for i, html in rows],
+                                             "page_id bigint, url string, html string"), str(tmp_path / "a"))
+    payloads = [bytes(r.payload).decode() for r in warc.read_archive(spark, str(tmp_path / "a")).collect()]
+    assert sorted(payloads) == sorted(html for _, html in rows)
+
+
 def test_quality_counts_and_boilerplate(docs, texts):
     found = by_id(quality_rules.judge(docs))
     for i, text in texts.items():

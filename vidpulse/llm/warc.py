@@ -59,10 +59,11 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         "compression", "zstd").parquet(f"{path}/records")
     spare = materialize(measured.join(shared, "address").where(
         F.col("page_id").isNull() & F.col("keeper").isNotNull() | (F.col("page_id") < F.col("keeper")))
-        .select(F.coalesce("page_id", F.lit(-1)).alias("spare")).distinct(), "warc")
-    (pages.join(spare, F.coalesce(pages["page_id"], F.lit(-1)) == F.col("spare"), "left_anti")
-     .select(F.sha2(html, 256).alias("address"), html.cast("binary").alias("payload"))
-     .write.option("compression", "zstd").parquet(f"{path}/payloads"))
+        .select(F.col("page_id").alias("spare"), F.col("address").alias("of")).distinct(), "warc")
+    # by payload as well: pages without an id, or with a repeated one, may differ in theirs
+    (pages.select("page_id", F.sha2(html, 256).alias("address"), html.cast("binary").alias("payload"))
+     .join(spare, F.col("page_id").eqNullSafe(F.col("spare")) & (F.col("address") == F.col("of")), "left_anti")
+     .select("address", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
