@@ -101,6 +101,29 @@ def test_repeated_passages(docs, texts):
         assert tuple(found[i])[1:] == (len(raw), int(gone.sum()), spans, kept), i
 
 
+def test_surroundings_of_a_frequent_phrase_do_not_meet(spark):
+    rng = random.Random(6)
+
+    def own() -> str:
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=80))
+
+    phrase, passage = "a phrase of many documents, 40 bytes ok.", own()
+    docs = spark.createDataFrame([(i, own() + (phrase if i % 2 else passage) + own()) for i in range(300)],
+                                 "doc_id bigint, text string").repartition(4).cache()
+    whole, cut = ({(r.doc_id, k) for r in suffix_dedup.repeated_spans(docs, many=many).collect()
+                   for k in range(r.start, r.end)} for many in (10 ** 9, 20))
+    assert whole == cut and {i for i, _ in cut} == set(range(2, 300, 2))
+    texts = [r.text.encode() for r in docs.collect()]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    sums = suffix_dedup.T.prefix_hashes(data)
+    starts, sizes, anchors = suffix_dedup.fragments(data, offsets, sums)
+    most = Counter(anchors.tolist()).most_common(1)[0]
+    same = anchors == np.uint64(most[0])
+    _, _, strings, sent = suffix_dedup.single_strings(
+        sums, starts[same], sizes[same], np.searchsorted(offsets, starts[same], "right"))
+    assert most[1] >= 100 and max(Counter(strings[sent].tolist()).values()) == 1
+
+
 def test_secrets(spark):
     # all credentials below are made up
     key, token, loose = "AKIA" + "ABCD1234" * 2, "0123456789abcdef" * 2, "ghp_a8Kd03LmQz71Xc5VbN29rTyUe4Ws6PjH"

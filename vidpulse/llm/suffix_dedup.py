@@ -3,7 +3,9 @@
 Two documents share a passage if they share a string of 50 bytes. Such strings are
 dealt out so that equal ones meet: each belongs to the least hash among its 20-byte
 substrings, its anchor, and neighbours with the same one travel together as a fragment of mostly
-under 90 bytes. Only anchors that two documents have are followed. In each bucket the fragments are joined into one text, and its common prefixes are
+under 90 bytes. Only anchors that two documents have are followed. Fragments of an anchor that
+very many have are dealt string by string instead, so that different surroundings of one phrase
+do not meet in one task. In each bucket the fragments are joined into one text, and its common prefixes are
 derived from the Burrows-Wheeler transform by increasing length: intervals of suffixes that
 start with the same string are extended backwards, breadth first, and each new interval
 marks a border. After 50 rounds, suffixes without a border between them share 50 bytes.
@@ -20,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm import text as T
-from vidpulse.llm.tables import read
+from vidpulse.llm.tables import materialize, read
 
 LENGTH, ANCHOR = 50, 20
 #: Text per bucket; its fragments would hold about four times as much if all anchors were shared.
 BUCKET_BYTES = 4 << 20
+#: An anchor with more fragments is dealt string by string; so many take about a third of a bucket.
+MANY_FRAGMENTS = 20_000
 #: Ends a fragment in a joined text; no UTF-8 text has this byte.
 END = 0xFF
 
@@ -61,6 +65,24 @@ def fragments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: i
     return places[first], np.diff(np.append(first, len(places))) + length - 1, least[places[first]] >> np.uint64(16)
 
 
+def single_strings(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray, length: int = LENGTH
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The fragments' strings of ``length`` bytes: fragment, start and anchor of each, and whether it is to be sent.
+
+    The anchor is a hash of the whole string. Of equal strings only those of the least document are sent.
+    """
+    counts = sizes - length + 1
+    fragment = np.repeat(np.arange(len(starts)), counts)
+    places = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    anchors = T.span_hashes(sums, places, places + length)
+    order = np.lexsort((docs[fragment], anchors))
+    first = np.flatnonzero(np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0)
+    least = np.repeat(docs[fragment[order[first]]], np.diff(np.append(first, len(order))))
+    sent = np.zeros(len(order), bool)
+    sent[order[docs[fragment[order]] == least]] = True
+    return fragment, places, anchors >> np.uint64(16), sent
+
+
 def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The spans' bytes, end to end."""
     return data[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
@@ -179,7 +201,8 @@ def _batch(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         (pa.int64(), pa.int64(), pa.binary()))], ["bucket", "n", "packed"])
 
 
-_ANCHOR_KINDS = (np.dtype("<i8"), np.dtype("<u8"))
+#: Document, anchor, and how many fragments of the chunk have it (given once per chunk, else 0).
+_ANCHOR_KINDS = (np.dtype("<i8"), np.dtype("<u8"), np.dtype("<u4"))
 
 
 def _deal_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -196,8 +219,10 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
         order = np.lexsort((row, anchors))
         anchors, row = anchors[order], row[order]
         new = np.diff(anchors, prepend=~anchors[:1]) != 0
+        counts = np.zeros(len(anchors), np.uint32)
+        counts[new] = np.diff(np.append(np.flatnonzero(new), len(anchors)))
         once = new | (np.diff(row, prepend=-1) != 0)
-        anchors, row, new = anchors[once], row[once], new[once]
+        anchors, row, new, counts = anchors[once], row[once], new[once], counts[once]
         first = np.flatnonzero(new)
         rank = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
         docs = batch.column(0).to_numpy(zero_copy_only=False).astype("<i8")[row]
@@ -207,20 +232,25 @@ def _deal_anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[p
             keys = anchors[part] if sign > 0 else docs[part].astype(np.uint64)
             for key, x in _by_bucket(keys, buckets):
                 x = part[x[np.argsort(row[part[x]], kind="stable")]]
-                out.append((key, sign * len(x), _pack(docs[x], anchors[x])))
+                out.append((key, sign * len(x), _pack(docs[x], anchors[x], counts[x].astype("<u4"))))
         yield _batch(out)
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """(doc_id, anchors) for the anchors of one bucket that at least two documents have."""
+def _shared_anchors(table: pa.Table, many: int) -> pa.Table:
+    """(doc_id, anchors) for the anchors of one bucket that at least two documents have.
+
+    A row without a doc_id has the anchors with more than ``many`` fragments.
+    """
     parts = {True: [], False: []}
     for n, packed in zip(table.column("n").to_pylist(), table.column("packed").to_pylist()):
-        parts[n > 0].append(_unpack(packed, abs(n), _ANCHOR_KINDS)[:2])
-    docs, anchors = ([np.concatenate(x) for x in zip(*parts[True])] if parts[True]
-                     else [np.empty(0, kind) for kind in _ANCHOR_KINDS])
+        parts[n > 0].append(_unpack(packed, abs(n), _ANCHOR_KINDS)[:3])
+    docs, anchors, counts = ([np.concatenate(x) for x in zip(*parts[True])] if parts[True]
+                             else [np.empty(0, kind) for kind in _ANCHOR_KINDS])
     order = np.lexsort((docs, anchors))
-    docs, anchors = docs[order], anchors[order]
+    docs, anchors, counts = docs[order], anchors[order], counts[order]
     first = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]) != 0)
+    frequent = (anchors[first][np.add.reduceat(counts.astype(np.int64), first) > many] if len(first)
+                else np.empty(0, np.uint64))
     last = np.append(first[1:], len(anchors)) - 1
     shared = np.repeat(docs[first] < docs[last], last - first + 1) if len(first) else np.empty(0, bool)
     docs = np.concatenate([docs[shared], *[x[0] for x in parts[False]]])
@@ -229,8 +259,10 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     docs, anchors = docs[order], anchors[order]
     first = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1) != 0)
     ends = np.append(first[1:], len(docs))
-    return pa.table({"doc_id": docs[first],
-                     "anchors": pa.array([anchors[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+    ids, packed = docs[first].tolist(), [anchors[a:b].tobytes() for a, b in zip(first, ends)]
+    if len(frequent):
+        ids, packed = [*ids, None], [*packed, frequent.tobytes()]
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "anchors": pa.array(packed, pa.binary())})
 
 
 _KINDS = (np.dtype("<i8"), np.dtype("<u4"), np.dtype("<u4"), np.dtype("<u4"))
@@ -245,8 +277,11 @@ def _unpacked_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                   ["doc_id", "text", "anchors"])
 
 
-def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Fragments with shared anchors by bucket, and the spans that a chunk alone shows to be repeated."""
+def _deal(batches: Iterator[pa.RecordBatch], buckets: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Fragments with shared anchors by bucket, and the spans that a chunk alone shows to be repeated.
+
+    Fragments with a ``frequent`` anchor are cut into their strings.
+    """
     for batch, data, offsets in T.chunks(_unpacked_texts(batches), limit=4 << 20):
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         sums = T.prefix_hashes(data)
@@ -268,6 +303,17 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         sent[order[docs[order] == least]] = True
         gone = np.column_stack([docs[~sent], inner[~sent], inner[~sent] + sizes[~sent]])
         starts, sizes, anchors, docs, inner = (x[sent] for x in (starts, sizes, anchors, docs, inner))
+        cut = np.isin(anchors, frequent)
+        if cut.any():
+            fragment, places, strings, sent = single_strings(sums, starts[cut], sizes[cut], docs[cut])
+            owner, at = docs[cut][fragment], inner[cut][fragment] + places - starts[cut][fragment]
+            # neighbours that go are one span
+            known = np.flatnonzero(~sent)
+            new = np.flatnonzero((np.diff(known, prepend=-2) > 1) | (np.diff(fragment[known], prepend=-1) != 0))
+            last = known[np.append(new[1:], len(known))[:len(new)] - 1]
+            gone = np.concatenate([gone, np.column_stack([owner[known[new]], at[known[new]], at[last] + LENGTH])])
+            starts, sizes, anchors, docs, inner = (np.concatenate([x[~cut], y[sent]]) for x, y in (
+                (starts, places), (sizes, np.full(len(places), LENGTH)), (anchors, strings), (docs, owner), (inner, at)))
         out = [(key, len(x), _pack(docs[x].astype("<i8"), inner[x].astype("<u4"),
                                    (anchors[x] >> np.uint64(16)).astype("<u4"), sizes[x].astype("<u4"),
                                    gather(data, starts[x], sizes[x]))) for key, x in _by_bucket(anchors, buckets)]
@@ -349,7 +395,7 @@ def _packed_texts(docs: DataFrame) -> DataFrame:
     return packed.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("key"), "doc_id", "packed")
 
 
-def repeated_spans(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, texts: DataFrame | None = None, many: int = MANY_FRAGMENTS) -> DataFrame:
     """(doc_id, start, end): bytes of ``docs`` (doc_id, text) covered by 50 bytes that a smaller doc_id has too.
 
     Spans of a document may overlap or touch. Texts are compared whole, as they are in the table, and
@@ -359,12 +405,15 @@ def repeated_spans(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame
     known = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    shared = (known.mapInArrow(lambda batches: _deal_anchors(batches, buckets), "bucket bigint, n bigint, packed binary")
-              .groupBy("bucket").applyInArrow(_shared_anchors, "doc_id bigint, anchors binary")
-              .groupBy(F.coalesce("doc_id", F.lit(0)).alias("key")).agg(F.collect_list("anchors").alias("anchors")))
+    found = materialize(known.mapInArrow(lambda batches: _deal_anchors(batches, buckets), "bucket bigint, n bigint, packed binary")
+                        .groupBy("bucket").applyInArrow(lambda table: _shared_anchors(table, many),
+                                                        "doc_id bigint, anchors binary"), "anchors")
+    frequent = np.frombuffer(b"".join(row.anchors for row in found.where("doc_id is null").collect()), np.uint64)
+    shared = (found.where("doc_id is not null").groupBy(F.coalesce("doc_id", F.lit(0)).alias("key"))
+              .agg(F.collect_list("anchors").alias("anchors")))
     dealt = (_packed_texts(docs) if texts is None else texts).join(shared, "key").select(
         "doc_id", "packed", "anchors").mapInArrow(
-        lambda batches: _deal(batches, buckets), "bucket bigint, n bigint, packed binary")
+        lambda batches: _deal(batches, buckets, frequent), "bucket bigint, n bigint, packed binary")
     return dealt.groupBy("bucket").applyInArrow(_repeated, "doc_id bigint, start bigint, end bigint")
 
 
