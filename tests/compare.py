@@ -31,7 +31,7 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else round(float(v), 6)
@@ -57,8 +57,6 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None

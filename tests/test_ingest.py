@@ -146,11 +146,11 @@ def test_collection_run_from_nothing(spark, landed):
 
 
 def test_replayed_batch_adds_nothing(spark, landed):
-    first, _ = maintain.collection_run(empty(spark), landed)
+    first, report = maintain.collection_run(empty(spark), landed)
     base = {"channels": first["channels"], "videos": first["videos"],
             "video_snapshots": first["video_snapshots"].drop("sync_id"),
             "channel_snapshots": first["channel_snapshots"].drop("sync_id")}
-    again, _ = maintain.collection_run(base, landed)
+    again, _ = maintain.collection_run(base, landed, earlier=report)
     assert again["video_snapshots"].count() == 0
     assert again["channel_snapshots"].count() == 0
     cols = schemas.CHANNELS.names
@@ -159,13 +159,18 @@ def test_replayed_batch_adds_nothing(spark, landed):
     assert sorted(again["videos"].select(*vcols).collect()) == sorted(first["videos"].select(*vcols).collect())
 
 
-def test_split_batches_in_any_order_equal_one_run(spark, landed):
+def test_batches_in_any_order_equal_one_run(spark, landed):
     whole, _ = maintain.collection_run(empty(spark), landed)
     late = landed.filter(F.col("sync_id") == "s2")
     early = landed.filter(F.col("sync_id") != "s2")
-    staged = [maintain.stage_batch(late), maintain.stage_batch(early)]
-    merged = {k: staged[0][k].unionByName(staged[1][k]) for k in staged[0]}
-    split = maintain.apply_staged(empty(spark), merged)
-    cols = schemas.CHANNELS.names
-    assert sorted(split["channels"].select(*cols).collect()) == sorted(whole["channels"].select(*cols).collect())
-    assert split["video_snapshots"].count() == whole["video_snapshots"].count()
+    first, report = maintain.collection_run(empty(spark), late)
+    split, _ = maintain.collection_run(first, early, earlier=report)
+    for name in ("channels", "videos"):
+        assert sorted(map(str, split[name].collect())) == sorted(map(str, whole[name].collect()))
+    assert first["video_snapshots"].count() + split["video_snapshots"].count() == whole["video_snapshots"].count()
+
+
+def test_text_that_closes_the_array_around_it_is_malformed(spark):
+    bodies = ['{"a":1}', ' {"a":[1]} ', '{"a":1}],[{"b":2}', '{"a":1},{"b":2}', '{"a":1} x', "[]", "", None, '{"a":1']
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in df.select(ingest.is_json_object(F.col("body"))).collect()] == [True, True] + [False] * 7

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import data_root
 from vidpulse import schemas
 from vidpulse.operators import gains, maintain, series
-from vidpulse.plans import ingest as ingest_jobs
+from vidpulse.sources import collected
 from vidpulse.sources import tables as io
 from vidpulse.streaming import collection, hourly, latest
 
@@ -19,7 +19,7 @@ def land(df, folder):
 
 
 def rows_of(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def test_latest_stream_survives_restart_and_replay(spark, tmp_path):
@@ -91,50 +91,33 @@ def test_hourly_stream_corrects_a_late_reading_within_delay(spark, tmp_path):
     assert out[2] == (15, 15) and out[4] == (15, 15)
 
 
-def test_collection_stream_equals_one_run_in_any_order(spark, tmp_path):
+def test_collection_stream_has_complete_tables_after_every_batch(spark, tmp_path):
     root = data_root("sf0.01")
     raw = io.read_table(spark, root, "api_responses")
-    base = {"channels": io.load_channels(spark, root), "videos": io.load_videos(spark, root),
-            "video_snapshots": io.read_table(spark, root, "video_snapshots"),
-            "channel_snapshots": io.read_table(spark, root, "channel_snapshots")}
+    given = {"channels": io.load_channels(spark, root), "videos": io.load_videos(spark, root),
+             "video_snapshots": io.read_table(spark, root, "video_snapshots"),
+             "channel_snapshots": io.read_table(spark, root, "channel_snapshots")}
     part = F.pmod(F.xxhash64("sync_id"), F.lit(2))
-    landing, staging, ckpt = str(tmp_path / "landing"), str(tmp_path / "staging"), str(tmp_path / "ckpt")
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "tables", "ckpt"))
     # The later part lands first; then the other part and a replay of the first.
-    raw.filter(part == 1).write.json(f"{landing}/b1")
-    collection.start_collection(spark, f"{landing}/*", staging, ckpt).awaitTermination()
-    raw.filter(part == 0).write.json(f"{landing}/b0")
-    raw.filter(part == 1).write.json(f"{landing}/b1_again")
-    collection.start_collection(spark, f"{landing}/*", staging, ckpt).awaitTermination()
-    staged = collection.read_staged(spark, staging)
-    streamed = collection.current_tables(base, staged)
-    whole, report = maintain.collection_run(base, raw)
-    ch_cols = schemas.CHANNELS.names
-    assert rows_of(streamed["channels"], ch_cols) == rows_of(whole["channels"], ch_cols)
-    v_cols = [c for c in schemas.VIDEOS.names if c != "tags"]
-    assert rows_of(streamed["videos"], v_cols) == rows_of(whole["videos"], v_cols)
-    for name in ["video_snapshots", "channel_snapshots"]:
-        expected = base[name].count() + whole[name].count()
-        assert streamed[name].count() == expected
-        assert streamed[name].select("id").distinct().count() == base[name].select("id").distinct().count() + \
-            whole[name].count()
-    out_cols = ["sync_id", "channel_id", "outcome", "videos_saved"]
-    assert rows_of(collection.sync_report(staged), out_cols) == rows_of(report, out_cols)
-
-
-def test_stream_writes_the_tables_of_one_run(spark, tmp_path):
-    root = data_root("sf0.001")
-    raw = io.read_table(spark, root, "api_responses")
-    landing, staging, ckpt = (str(tmp_path / name) for name in ("landing", "staging", "ckpt"))
-    for part, name in ((1, "b1"), (0, "b0"), (1, "b1_again")):
-        raw.filter(F.pmod(F.xxhash64("sync_id"), F.lit(2)) == part).write.json(f"{landing}/{name}")
-        collection.start_collection(spark, f"{landing}/*", staging, ckpt).awaitTermination()
-    streamed, at_once = str(tmp_path / "streamed"), str(tmp_path / "at_once")
-    ingest_jobs.write_collected(spark, root, streamed,
-                                collection.each_sync_once(collection.read_staged(spark, staging)))
-    ingest_jobs.collection_run(spark, root, at_once)
-    written, expected = (ingest_jobs.collected_tables(spark, root, out) for out in (streamed, at_once))
-    for name in expected:
-        assert sorted(map(str, written[name].collect())) == sorted(map(str, expected[name].collect()))
+    for name, number, applied in (("b1", 1, part == 1), ("b0", 0, F.lit(True)), ("b1_again", 1, F.lit(True))):
+        raw.filter(part == number).write.json(f"{landing}/{name}")
+        collection.start_collection(spark, f"{landing}/*", root, out, ckpt).awaitTermination()
+        whole, report = maintain.collection_run(given, raw.filter(applied))
+        streamed = collected.tables(spark, {}, out)  # reads nothing but what the stream wrote
+        for table in ("channels", "videos"):
+            columns = schemas.TABLES[table].names
+            assert sorted(map(str, streamed[table].select(*columns).collect())) == \
+                sorted(map(str, whole[table].select(*columns).collect()))
+        for table in ("video_snapshots", "channel_snapshots"):
+            columns = schemas.TABLES[table].names[1:]
+            new_ids = streamed[table].select("id").exceptAll(given[table].select("id"))
+            assert new_ids.distinct().count() == new_ids.count() == whole[table].count()
+            assert new_ids.agg(F.min("id")).first()[0] > maintain.highest_id(given[table])
+            assert rows_of(streamed[table], columns) == rows_of(
+                given[table].select(*columns).unionByName(whole[table].select(*columns)), columns)
+        out_cols = ["sync_id", "channel_id", "outcome", "videos_saved"]
+        assert rows_of(collection.sync_report(spark, out), out_cols) == rows_of(report, out_cols)
 
 
 def test_latest_stream_on_rocksdb_state_store(spark, tmp_path):

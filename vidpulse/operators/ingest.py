@@ -29,10 +29,11 @@ def distinct_attempts(raw: DataFrame) -> DataFrame:
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is valid JSON whose top level is an object.
 
-    The text is read as the only item of an array, so text after the object is an error.
+    The text is read as the middle item of an array, so text after the object is an error,
+    also if it closes the array and begins another.
     """
-    items = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    return F.coalesce((items == 1) & body.rlike(r"^\s*\{(?s:.*)\}\s*\z"), F.lit(False))
+    items = F.json_array_length(F.concat(F.lit("[0,"), body, F.lit(",0]")))
+    return F.coalesce((items == 3) & body.rlike(r"^\s*\{(?s:.*)\}\s*\z"), F.lit(False))
 
 
 def triage_label(status: Column, body: Column) -> Column:

@@ -9,20 +9,18 @@ folder) and return a report.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vidpulse import schemas
+from vidpulse.functions import columns as C
 from vidpulse.operators import ingest, maintain
 from vidpulse.operators.ranking import materialized
 from vidpulse.plans.common import Tables
 from vidpulse.session import run_dir
+from vidpulse.sources import collected
 from vidpulse.sources import tables as io
 
-READINGS = ["channel_snapshots", "video_snapshots"]
-
 
 def triage_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every landed attempt labelled ok, quota, error or malformed."""
@@ -101,51 +99,28 @@ def api_call_accounting(spark: SparkSession, root: str) -> DataFrame:
     return ingest.api_call_accounting(Tables(spark, root).api_responses)
 
 
-def current_tables(t: Tables, appended: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """The four tables; readings include those that earlier runs wrote to the ``appended`` paths."""
-    tables = {"channels": t.channels, "videos": t.videos,
-              "video_snapshots": t.video_snapshots, "channel_snapshots": t.channel_snapshots}
-    for name, path in (appended or {}).items():
-        if io.path_exists(t.spark, path):
-            written = io.read_readings(t.spark, path, name)
-            tables[name] = tables[name].select(written.columns).unionByName(written)
-    return tables
+def given_tables(t: Tables) -> dict[str, DataFrame]:
+    """The four tables below the root."""
+    return {"channels": t.channels, "videos": t.videos,
+            "video_snapshots": t.video_snapshots, "channel_snapshots": t.channel_snapshots}
 
 
-def write_run(spark: SparkSession, new_tables: dict[str, DataFrame], base: str) -> dict[str, DataFrame]:
-    """Write the new dimension versions and the appended readings below ``base``; read them back."""
-    written = {}
-    for name in ["channels", "videos"]:
-        io.write_dimension(new_tables[name], f"{base}/{name}")
-        written[name] = io.read_dimension(spark, f"{base}/{name}", name)
-    for name in ["channel_snapshots", "video_snapshots"]:
-        rows = new_tables[name].drop("sync_id")
-        io.write_readings(rows, f"{base}/{name}", mode="append")
-        written[name] = io.read_readings(spark, f"{base}/{name}", name)
-    return written
+def staged_once(raw: DataFrame) -> dict[str, DataFrame]:
+    """What a batch contributes, with bodies shuffled once and parsed once for all tables written from them."""
+    final = materialized(ingest.final_attempts(raw))
+    outcomes = materialized(ingest.sync_outcomes(final))
+    parsed = materialized(ingest.parse_video_responses(final))
+    return maintain.staged(outcomes, ingest.parse_channel_responses(final), parsed)
 
 
 def collected_tables(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """The four complete tables as the collection runs into ``out`` left them.
 
-    Dimensions come from the last finished run; readings are those below ``root`` and those
-    that finished runs added. What an interrupted run left behind is not read.
+    What an interrupted run left behind is not read.
     """
     t = Tables(spark, root)
-    tables, runs = current_tables(t), io.finished_runs(t.spark, f"{out}/outcomes")
-    if runs:
-        for name in ["channels", "videos"]:
-            tables[name] = io.read_dimension(t.spark, f"{out}/{name}/run={runs[-1]}", name)
-        for name in READINGS:
-            added = _added_readings(t.spark, out, name, runs)
-            tables[name] = tables[name].select(added.columns).unionByName(added)
-    return tables
-
-
-def _added_readings(spark: SparkSession, out: str, name: str, runs: list[str]) -> DataFrame:
-    schema = schemas.TABLES[name]
-    rows = spark.read.schema(schema).parquet(f"{out}/{name}")
-    return rows.filter(F.col("run").isin(runs)).select(*schema.names)
+    tables = collected.tables(t.spark, given_tables(t), out)
+    return {name: rows.select(*schemas.TABLES[name].names) for name, rows in tables.items()}
 
 
 def collection_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -153,59 +128,84 @@ def collection_run(spark: SparkSession, root: str, out: str | None = None) -> Da
 
     Runs into the same ``out``, one at a time, build on each other:
     :func:`collected_tables` reads the result. A sync that an earlier run applied changes
-    nothing. The report is written last and marks the run as finished, so an interrupted run
-    can simply be repeated.
+    nothing, and an interrupted run can simply be repeated. Rejected syncs are written
+    with their reason below ``out/rejects``.
     """
     t = Tables(spark, root)
-    # written once, so that the bodies are shuffled once for all that is parsed from them
-    staged = maintain.stage_final(materialized(ingest.final_attempts(t.api_responses)))
-    return write_collected(t.spark, root, out or run_dir(t.spark, "collection_run"), staged)
+    base, staged = out or run_dir(t.spark, "collection_run"), staged_once(t.api_responses)
+    collected.add_run(t.spark, given_tables(t), base, staged)
+    return staged["report"]
 
 
-def write_collected(spark: SparkSession, root: str, base: str, staged: dict[str, DataFrame]) -> DataFrame:
-    """Add what was staged, each sync once, to the tables below ``base`` as one run; return its report."""
+def daily_collection_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the landed responses as one collection run per UTC day, and report what each day added.
+
+    A sync belongs to the day on which it began. ``out`` holds the four complete tables after every
+    run. Calling this again applies only what is missing: days that landed since, or those that an
+    interrupted call did not reach.
+    """
     t = Tables(spark, root)
-    runs = io.finished_runs(t.spark, f"{base}/outcomes")
-    run = f"{len(runs) + 1:08d}-{uuid.uuid4().hex[:8]}"
-    tables = collected_tables(t.spark, root, base)
-    if runs:
-        staged = maintain.not_applied(staged, t.spark.read.parquet(f"{base}/outcomes"))
-    io.write_dimension(maintain.upsert_channels(tables["channels"], staged["lookups"]), f"{base}/channels/run={run}",
-                       mode="error")
-    io.write_dimension(maintain.upsert_videos(tables["videos"], staged["details"]), f"{base}/videos/run={run}",
-                       mode="error")
-    for name in READINGS:
-        highest = tables[name].agg(F.max("id")).first()[0] or 0
-        rows = maintain.number_readings(staged[name], highest).drop("sync_id")
-        io.write_readings(rows, f"{base}/{name}/run={run}", mode="error")
-    staged["report"].write.parquet(f"{base}/outcomes/run={run}")
-    return t.spark.read.parquet(f"{base}/outcomes/run={run}")
+    base, given = out or run_dir(t.spark, "daily_collection_runs"), given_tables(t)
+    collected.copy_given(t.spark, given, base)
+    staged = staged_once(t.api_responses)
+    began = staged["outcomes"].select("sync_id", C.utc_day("collected_at").alias("day"))
+    for day in [row.day for row in began.select("day").distinct().orderBy("day").collect()]:
+        syncs = began.where(F.col("day") == F.lit(day)).select("sync_id")
+        part = {name: rows.join(syncs, "sync_id", "left_semi") for name, rows in staged.items()}
+        collected.add_run(t.spark, given, base, part, day)
+    return daily_report(t.spark, given["video_snapshots"], base)
+
+
+def daily_report(spark: SparkSession, first_readings: DataFrame, out: str) -> DataFrame:
+    """Per day with runs in ``out``: its syncs and what its runs added to the tables."""
+    totals = collected.read_runs(spark, out, "totals")
+    n_before = first_readings.agg(F.count_distinct("id")).first()[0]
+    so_far = F.sum("video_readings").over(Window.orderBy("run")) + F.lit(n_before)  # one row per run
+    counted = totals.withColumn("so_far", so_far).where("day is not null")
+    added = counted.groupBy("day").agg(*[F.sum(c).alias(c) for c in (
+        "new_channels", "new_videos", "channel_readings", "video_readings")], F.max("so_far").alias("total_video_readings"))
+    syncs = (collected.outcomes(spark, out).join(counted.select("run", "day"), "run").groupBy("day")
+             .agg(F.count("*").alias("syncs"), F.count_if(F.col("outcome") != "ok").alias("failed_syncs")))
+    return syncs.join(added, "day").select("day", "syncs", "failed_syncs", "new_channels", "new_videos",
+                                           "channel_readings", "video_readings", "total_video_readings")
 
 
 def upsert_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the landed channel lookups into channels; write and return the new table."""
     t = Tables(spark, root)
-    new_tables, _ = maintain.collection_run(current_tables(t), t.api_responses)
-    path = out or f"{run_dir(t.spark, 'upsert_channels')}/channels"
-    io.write_dimension(new_tables["channels"], path)
-    return io.read_dimension(t.spark, path, "channels")
+    merged = maintain.upsert_channels(t.channels, maintain.stage_batch(t.api_responses)["lookups"])
+    return _written_dimension(t, merged, "channels", out)
 
 
 def upsert_videos(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the landed video details into videos; write and return the new table."""
     t = Tables(spark, root)
-    new_tables, _ = maintain.collection_run(current_tables(t), t.api_responses)
-    path = out or f"{run_dir(t.spark, 'upsert_videos')}/videos"
-    io.write_dimension(new_tables["videos"], path)
-    return io.read_dimension(t.spark, path, "videos")
+    merged = maintain.upsert_videos(t.videos, maintain.stage_batch(t.api_responses)["details"])
+    return _written_dimension(t, merged, "videos", out)
+
+
+def _written_dimension(t: Tables, rows: DataFrame, name: str, out: str | None) -> DataFrame:
+    path = out or f"{run_dir(t.spark, name)}/{name}"
+    io.write_dimension(rows.select(*schemas.TABLES[name].names), path)
+    return io.read_dimension(t.spark, path, name)
+
+
+def mark_vanished_videos(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flag the videos that their channel's newest complete sync no longer returned; write the new videos table."""
+    t = Tables(spark, root)
+    path = out or f"{run_dir(t.spark, 'mark_vanished_videos')}/videos"
+    io.write_dimension(maintain.mark_vanished_videos(t.videos, materialized(ingest.final_attempts(t.api_responses))), path)
+    return t.spark.read.parquet(path).select("video_id", "channel_id", "is_deleted", "checked_at")
 
 
 def _appended(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
     t = Tables(spark, root)
     path = out or f"{run_dir(t.spark, name)}/{name}"
-    new_tables, _ = maintain.collection_run(current_tables(t, {name: path}), t.api_responses)
-    rows = new_tables[name]
-    io.write_readings(rows, path, mode="append")
+    rows, highest = maintain.stage_batch(t.api_responses)[name], maintain.highest_id(t.raw(name))
+    if io.path_exists(t.spark, path):
+        earlier = t.spark.read.parquet(path)
+        rows, highest = rows.join(earlier, "sync_id", "left_anti"), max(highest, maintain.highest_id(earlier))
+    io.write_readings(maintain.number_readings(rows, highest), path, mode="append")
     return t.spark.read.parquet(path).drop("collected_date")
 
 
@@ -230,9 +230,9 @@ def rebuild_from_landing(spark: SparkSession, root: str, out: str | None = None)
     in collection order.
     """
     t = Tables(spark, root)
-    new_tables, _ = maintain.collection_run(maintain.empty_tables(t.spark), t.api_responses)
-    base = out or run_dir(t.spark, "rebuild_from_landing")
-    written = write_run(t.spark, new_tables, base)
+    base, nothing = out or run_dir(t.spark, "rebuild_from_landing"), maintain.empty_tables(t.spark)
+    collected.add_run(t.spark, nothing, base, staged_once(t.api_responses))
+    written = collected.tables(t.spark, nothing, base)
     return maintain.rebuild_summary(written, written["channel_snapshots"])
 
 
@@ -519,3 +519,39 @@ SELECT ch.channel_id, ch.handle, ch.title, ch.created_at, coalesce(readings.n, 0
        coalesce(owned.n, 0) AS videos
 FROM ch LEFT JOIN readings USING (channel_id) LEFT JOIN owned USING (channel_id)
 """
+
+DAILY_COLLECTION_RUNS_SQL = f"""
+WITH days AS (SELECT sync_id, CAST(min(collected_at) AS DATE) AS day FROM api_responses GROUP BY sync_id),
+o AS (SELECT * FROM ({SYNC_OUTCOMES_SQL}) JOIN days USING (sync_id)),
+found AS (SELECT min(day) AS day FROM ({_INCOMING_CHANNELS_SQL}) JOIN days USING (sync_id)
+          WHERE channel_id NOT IN (SELECT channel_id FROM channels) GROUP BY channel_id),
+seen AS (SELECT min(day) AS day FROM ({_INCOMING_VIDEOS_SQL}) JOIN days USING (sync_id)
+         WHERE video_id NOT IN (SELECT video_id FROM videos) GROUP BY video_id),
+r AS (SELECT day, count(DISTINCT (sync_id, video_id)) AS n FROM ({_INCOMING_VIDEOS_SQL}) JOIN days USING (sync_id)
+      GROUP BY day),
+per AS (SELECT day, count(*) AS syncs, count(*) FILTER (WHERE outcome <> 'ok') AS failed_syncs,
+               (SELECT count(*) FROM found WHERE found.day = o.day) AS new_channels,
+               (SELECT count(*) FROM seen WHERE seen.day = o.day) AS new_videos,
+               count(*) FILTER (WHERE outcome <> 'channel_failed') AS channel_readings,
+               coalesce((SELECT n FROM r WHERE r.day = o.day), 0) AS video_readings
+        FROM o GROUP BY day)
+SELECT *, (SELECT count(DISTINCT id) FROM video_snapshots) + sum(video_readings) OVER (ORDER BY day)
+          AS total_video_readings
+FROM per
+"""
+
+MARK_VANISHED_VIDEOS_SQL = f"""
+WITH asked AS (SELECT sync_id, count(DISTINCT seq) AS n FROM ({FINAL_ATTEMPTS_SQL}) WHERE kind = 'videos' GROUP BY 1),
+planned AS (SELECT sync_id, count(*) AS n FROM ({PLAN_VIDEO_BATCHES_SQL}) GROUP BY sync_id),
+deciding AS (
+  SELECT p.channel_id, p.sync_id, p.collected_at FROM ({PARSE_CHANNEL_RESPONSES_SQL}) p
+  JOIN ({SYNC_OUTCOMES_SQL}) o USING (sync_id) JOIN ({PLAYLIST_COMPLETENESS_SQL}) l USING (sync_id)
+  LEFT JOIN asked USING (sync_id) LEFT JOIN planned USING (sync_id)
+  WHERE o.outcome = 'ok' AND l.complete AND coalesce(asked.n, 0) >= coalesce(planned.n, 0)
+  QUALIFY row_number() OVER (PARTITION BY p.channel_id ORDER BY p.collected_at DESC, p.sync_id DESC) = 1),
+returned AS (SELECT DISTINCT sync_id, video_id FROM ({PARSE_VIDEO_RESPONSES_SQL}))
+SELECT v.video_id, v.channel_id, d.collected_at AS checked_at,
+       CASE WHEN d.sync_id IS NULL THEN coalesce(v.is_deleted, false) ELSE r.sync_id IS NULL END AS is_deleted
+FROM videos v LEFT JOIN deciding d ON d.channel_id = v.channel_id
+LEFT JOIN returned r ON r.sync_id = d.sync_id AND r.video_id = v.video_id
+"""

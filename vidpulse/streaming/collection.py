@@ -1,14 +1,10 @@
 """Run the collection job continuously over landed API responses.
 
-The fetcher lands each sync as one JSON-lines file (whole syncs, never split).
-Every micro-batch is staged with ``maintain.stage_batch``: channel lookups,
-video details, new readings and the sync report are written to per-epoch
-folders with overwrite, so a batch replayed after a restart rewrites the same
-files. The four tables are the upsert of the base tables with everything
-staged so far (``current_tables``; ``plans.ingest.write_collected`` writes
-them from ``each_sync_once``); upserts pick rows by collection time, so
-the result is the same for any split into batches and any batch order, and
-generated reading ids make repeated landings of a sync add nothing.
+The fetcher lands each sync as one JSON-lines file (whole syncs, never split). Every
+micro-batch is applied as one collection run, so the tables in ``out`` are complete after
+each batch (see ``sources.collected``). A batch that is replayed after a restart, or a sync
+that lands again, adds nothing: syncs applied earlier are left out. Rows remember what their
+values come from, so batches may also come in any order.
 """
 
 from __future__ import annotations
@@ -17,63 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse import schemas
-from vidpulse.operators import maintain
+from vidpulse.plans.common import Tables
+from vidpulse.plans.ingest import given_tables, staged_once
+from vidpulse.sources import collected
 
-STAGES = ["lookups", "details", "channel_snapshots", "video_snapshots", "report"]
 
-
-def _stage_epoch(staging: str):
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        staged = maintain.stage_batch(batch)
-        for name in STAGES:
-            staged[name].write.mode("overwrite").parquet(f"{staging}/{name}/epoch={epoch_id}")
-    return apply
-
-
-def start_collection(spark: SparkSession, landing: str, staging: str, checkpoint: str,
+def start_collection(spark: SparkSession, landing: str, root: str, out: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream landed responses (JSON lines, declared schema) from ``landing`` into ``staging``.
+    """Stream landed responses (JSON lines, declared schema) from ``landing`` into the tables in ``out``.
 
+    ``root`` holds the tables as they were before the first batch; they are copied to ``out`` once.
     ``available_now`` applies what has landed and stops (on-demand runs);
     otherwise the job runs every ``processing_time`` (the collection period).
     """
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        given = given_tables(Tables(batch.sparkSession, root))
+        collected.copy_given(batch.sparkSession, given, out)
+        collected.add_run(batch.sparkSession, given, out, staged_once(batch))
+
     reader = spark.readStream.schema(schemas.API_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.json(landing).writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_stage_epoch(staging)))
+    writer = reader.json(landing).writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "6 hours")
     return writer.start()
 
 
-def read_staged(spark: SparkSession, staging: str) -> dict[str, DataFrame]:
-    """Everything staged so far, one frame per stage (epoch folders combined)."""
-    return {name: spark.read.parquet(f"{staging}/{name}").drop("epoch") for name in STAGES}
-
-
-def current_tables(base: dict[str, DataFrame], staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four tables after applying every staged batch to ``base``.
-
-    Reading tables are the base readings plus the staged readings not already
-    present (each reading once).
-    """
-    applied = maintain.apply_staged(base, staged)
-    out = dict(applied)
-    for name in ["channel_snapshots", "video_snapshots"]:
-        out[name] = base[name].unionByName(applied[name].drop("sync_id"))
-    return out
-
-
-def each_sync_once(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The staged rows with the report and readings of a sync that landed repeatedly taken once."""
-    return staged | {"report": sync_report(staged),
-                     "channel_snapshots": staged["channel_snapshots"].dropDuplicates(["sync_id"]),
-                     "video_snapshots": staged["video_snapshots"].dropDuplicates(["sync_id", "video_id"])}
-
-
-def sync_report(staged: dict[str, DataFrame]) -> DataFrame:
-    """One outcome row per distinct sync (a sync landed twice reports once)."""
-    return staged["report"].dropDuplicates(["sync_id"]).select("sync_id", "channel_id", "outcome", "videos_saved")
+def sync_report(spark: SparkSession, out: str) -> DataFrame:
+    """One outcome row per sync applied so far (a sync landed twice reports once)."""
+    return collected.outcomes(spark, out).select("sync_id", "channel_id", "outcome", "videos_saved")
