@@ -1,4 +1,4 @@
-"""Reports on API quota, first-week views and tags, and the thinning of old readings."""
+"""Reports on API quota, first weeks, publication slots, tags and coming views; the thinning of old readings."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import columns as C
-from vidpulse.operators import ingest
+from vidpulse.operators import forecast, ingest
+from vidpulse.operators.ranking import grouped_positions, materialized
 from vidpulse.plans.common import DEFAULT_AS_OF, Tables
 from vidpulse.plans.ingest import DISTINCT_ATTEMPTS_SQL, LABEL_SQL
 from vidpulse.plans.catalog import VIDEO_CATALOG_SQL
@@ -65,6 +66,34 @@ def video_first_week_views(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("covered") & F.col("week").isNotNull(), F.lit(False)).alias("complete"))
 
 
+def publish_slot_performance(spark: SparkSession, root: str) -> DataFrame:
+    """First-week views by weekday (Monday is 1) and hour of publication, in UTC: their number, median and mean.
+
+    The median is a value that occurs, the lower one of two middle ones. Videos are placed in order over
+    all tasks, so a slot in which most videos are published does not have to fit one task.
+    """
+    whole = video_first_week_views(spark, root).where("complete")
+    return slot_performance(whole)
+
+
+def slot_performance(first_weeks: DataFrame) -> DataFrame:
+    """:func:`publish_slot_performance` of (video_id, published_at, first_week_views)."""
+    slots = materialized(first_weeks.select(
+        (F.weekday("published_at") + 1).alias("weekday"), F.hour("published_at").alias("hour"), "video_id", "first_week_views"))
+    views = F.sum("first_week_views")
+    sizes = slots.groupBy("weekday", "hour").agg(F.count("*").alias("videos"), views.alias("total"))  # 168 rows at most
+    placed = grouped_positions(slots, ["weekday", "hour"], [F.col("first_week_views"), F.col("video_id")])
+    return (placed.join(F.broadcast(sizes), ["weekday", "hour"]).where("position = (videos + 1) div 2")
+            .select("weekday", "hour", "videos", F.col("first_week_views").alias("median_views"),
+                    F.expr("total div videos").alias("avg_views")))
+
+
+def video_view_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The views that each video is expected to gain in the week after ``as_of``, from its readings so far."""
+    t = Tables(spark, root)
+    return forecast.view_forecast(t.video_snapshots, t.videos, F.lit(as_of).cast("timestamp"))
+
+
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per tag, without regard to case and outer spaces: videos, channels, views and engagement."""
     t = Tables(spark, root)
@@ -112,6 +141,13 @@ SELECT v.video_id, channel_id, published_at, w.n - coalesce(b.n, 0) AS first_wee
 FROM v LEFT JOIN b USING (video_id) LEFT JOIN w USING (video_id) LEFT JOIN l ON l.video_id = v.video_id
 """
 
+PUBLISH_SLOT_PERFORMANCE_SQL = f"""
+SELECT CAST(isodow(published_at) AS INTEGER) AS weekday, CAST(hour(published_at) AS INTEGER) AS hour,
+       count(*) AS videos, list_sort(list(first_week_views))[(count(*) + 1) // 2] AS median_views,
+       CAST(trunc(sum(first_week_views) / count(*)) AS BIGINT) AS avg_views
+FROM ({VIDEO_FIRST_WEEK_VIEWS_SQL}) WHERE complete GROUP BY ALL
+"""
+
 TAG_PERFORMANCE_SQL = f"""
 WITH t AS (SELECT DISTINCT video_id, lower(trim(tag, ' ')) AS tag FROM (SELECT video_id, unnest(tags) AS tag FROM videos))
 SELECT tag, count(*) AS videos, count(DISTINCT channel_id) AS channels, CAST(sum(latest_views) AS BIGINT) AS views,
