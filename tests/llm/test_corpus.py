@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from vidpulse.llm import (
@@ -259,11 +260,11 @@ def test_benchmark_overlap(spark, docs, texts):
 
 def test_packing(docs, texts):
     path = packing.default_tokenizer()
-    encoding, _ = packing.byte_level_encoding(path)
+    library = tokenizers.Tokenizer.from_file(path)
     pieces = packing.pack(docs, path).orderBy("doc_id", "start").collect()
     for i, text in texts.items():
         own = [p for p in pieces if p.doc_id == i]
-        ids = encoding.encode_ordinary(text or "") + [0]
+        ids = library.encode(text or "", add_special_tokens=False).ids + [0]
         assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == ids
         assert [p.start for p in own] == np.cumsum([0] + [p.length for p in own])[:-1].tolist()
         assert zlib.crc32(own[0].ids) and own[0].doc_tokens == len(ids)
@@ -277,6 +278,16 @@ def test_packing(docs, texts):
     assert padding < 0.02 * sum(sizes.values())
 
 
+def test_token_ids_equal_those_of_the_tokenizers_library():
+    path = packing.default_tokenizer()
+    encoding, ends = packing.byte_level_encoding(path)
+    library = tokenizers.Tokenizer.from_file(path)
+    for text in ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|", " é\n\n  ½² don't \u00a0 \U0001f600 ", ""]:
+        ids = packing.token_ids(text, encoding)
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids + [0]
+        assert len(ends[ids]) == len(ids)
+
+
 def test_cuts_are_optimal():
     rng = np.random.default_rng(2)
     for _ in range(30):
@@ -298,11 +309,11 @@ def test_language_held_out(spark):
     rows = [(" ".join(rng.choices(common[x], k=12)), x) for x in ("en", "fr") for _ in range(60)]
     rng.shuffle(rows)
     model = language.fit(rows[:80], np.ones(language.SLOTS))
-    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)] + [(900, None), (901, "12 !")],
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)] + [(900, None), (901, "12 !"), (902, "\u00b2 \u00bd 3")],
                                   "doc_id bigint, text string")
     found = by_id(language.identify(table, model))
     assert all(found[i].lang_pred == rows[i][1] and 0.5 < found[i].score <= 1 for i in range(80, 120))
-    assert found[900][1:] == found[901][1:] == ("und", 0.0)
+    assert found[900][1:] == found[901][1:] == found[902][1:] == ("und", 0.0)
 
 
 def test_tree_rules():
@@ -342,6 +353,74 @@ def test_toxicity_held_out(spark):
     assert right >= 95 and found[900].score < 0.5
 
 
+def test_windows_that_only_share_some_bits_are_no_repeats(spark):
+    words = spark.range(1).select(F.transform(F.concat(F.sequence(F.lit(0), F.lit(2999)), F.sequence(F.lit(70), F.lit(79))),
+                                              lambda x: F.xxhash64(x)).alias("hashes"))
+    bits = F.lit(54)  # leaves ten bits to tell 3,006 windows apart
+    similar = words.select("hashes", quality_rules._packed_windows(F.col("hashes"), bits).alias("packed")).select(
+        "hashes", quality_rules._similar_positions(F.col("packed"), bits).alias("at"))
+    windows = similar.select("at", F.sort_array(F.transform("at", lambda x: F.struct(
+        quality_rules._window_hash(F.col("hashes"), x.cast("int")).alias("hash"), x.alias("at")))).alias("windows"))
+    row = windows.select(F.size("at").alias("n"), quality_rules._repeated_positions(F.col("windows")).alias("found")).first()
+    assert row.n > 2000 and row.found == [*range(70, 76), *range(3000, 3006)]
+
+
+def test_parts_of_tagged_spans_outside_matches():
+    assert list(secrets.outside([(0, 10), (20, 30), (40, 50)], [(4, 0, 6), (18, 1, 25), (23, 2, 27), (40, 0, 55)])) == [
+        (0, 4), (6, 10), (27, 30)]
+
+
+def test_plain_archive_files_can_be_parsed(spark, tmp_path):
+    long = "<p>é\r\n\r\n</p>" * 200
+    pages = {1: long, 2: long, 3: "WARC/1.1\r\n", 4: "", None: long}
+    table = spark.createDataFrame([(i, "http://a", html) for i, html in pages.items()], "page_id bigint, url string, html string")
+    warc.write_archive(table, str(tmp_path / "a"))
+    warc.write_warc_files(warc.read_archive(spark, str(tmp_path / "a")), str(tmp_path / "files"))
+    records = []
+    for file in (tmp_path / "files").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            head, rest = rest.split(b"\r\n\r\n", 1)
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            size = int(fields["Content-Length"])
+            assert head.startswith(b"WARC/1.1\r\n") and rest[size:size + 4] == b"\r\n\r\n"
+            records.append((fields, rest[:size].decode()))
+            rest = rest[size + 4:]
+    assert len({fields["WARC-Record-ID"] for fields, _ in records}) == len(records) == 5
+    revisits = [fields for fields, body in records if fields["WARC-Type"] == "revisit" and not body]
+    assert [(x["WARC-Record-ID"], x["WARC-Refers-To"], x["WARC-Profile"]) for x in revisits] == [
+        ("<urn:page:1>", "<urn:page:2>", warc.REVISIT_PROFILE)]
+    assert sorted(body for fields, body in records if fields["WARC-Type"] == "response") == sorted([long, long, pages[3], ""])
+
+
+def test_stages_treat_rows_without_or_with_repeated_ids_like_others(spark):
+    rng = random.Random(6)
+
+    def prose(n: int = 60) -> str:
+        return " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randint(3, 8))) for _ in range(n))
+
+    footer = "this footer is on every page of the host"
+    item, twice, clean = prose(20), f"{prose()}\n{footer}", prose()
+    rows = [(i, f"{prose()}\n{footer}") for i in range(30)] + [
+        (50, twice), (50, twice), (None, clean), (None, f"{prose()}\n{footer}"), (None, item), (None, "too short"), (60, item)]
+    columns = "doc_id bigint, text string, source string, removed string, row_key string, _boilerplate string, row int, bad int"
+    docs = spark.createDataFrame([(i, t, "host", "clash", "clash", "clash", 1, 1) for i, t in rows], columns)
+    good = quality_rules.keep_good_documents(docs)
+    assert good.columns == docs.columns
+    kept = Counter((row.doc_id, row.text) for row in good.collect())
+    assert kept == Counter((i, t.removesuffix(f"\n{footer}")) for i, t in rows if t != "too short")
+    single = simhash.drop_near_duplicates(good)
+    texts = Counter((row.doc_id, row.text) for row in single.collect())
+    assert texts == Counter(set(kept))
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    left = decontaminate.drop_contaminated(single, benchmark)
+    assert {(row.doc_id, row.text) for row in left.collect()} == {x for x in kept if x[1] != item}
+    redacted = secrets.redact(left)
+    assert Counter(redacted.select("doc_id", "text").collect()) == Counter(left.select("doc_id", "text").collect())
+    pieces = packing.pack(redacted, packing.default_tokenizer())
+    assert pieces.where("start = 0").count() == left.count()
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     assert simhash.drop_near_duplicates(empty).count() == 0

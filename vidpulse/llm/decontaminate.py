@@ -126,6 +126,11 @@ def _occurrences(passages: DataFrame, windows: DataFrame) -> DataFrame:
             .distinct())
 
 
+def document_key() -> Column:
+    """The doc_id; rows without one are told apart by their text."""
+    return F.struct(F.col("doc_id").alias("id"), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text"))
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shingle: int = SHINGLE
                       ) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): n_words, n_hit, and the sorted texts of matching item ids.
@@ -133,8 +138,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     A word is hit if it lies in any occurrence of a window of ``benchmark`` (item_id, text).
     Other columns are ignored. A null or empty text has no words and no hits; an empty benchmark
     leaves every document clean. Rows that share a doc_id must share their text: they give one row.
+    Rows without a doc_id give one for each text.
     Items with a null id count with their words but are not named.
     """
+    return _overlap(docs, benchmark, window, shingle).withColumn("doc_id", F.col("doc_id.id"))
+
+
+def _overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shingle: int = SHINGLE) -> DataFrame:
+    """:func:`benchmark_overlap` with the :func:`document_key` as doc_id."""
+    docs = docs.select(document_key().alias("doc_id"), "text")
     windows = materialize(benchmark_windows(benchmark, window, shingle), "decontaminate")
     passages = _passages(docs, windows, shingle)
     occurrences = materialize(_occurrences(passages, windows), "decontaminate")
@@ -166,6 +178,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which a twentieth or more repeats the benchmark."""
-    bad = benchmark_overlap(docs, benchmark).where(contaminated()).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    """``docs`` without the documents of which a twentieth or more repeats the benchmark.
+
+    Rows with a null or repeated doc_id are treated as all others.
+    """
+    bad = _overlap(docs, benchmark).where(contaminated()).select(F.col("doc_id").alias("bad"))
+    return docs.join(bad, document_key() == bad["bad"], "left_anti")

@@ -53,21 +53,21 @@ def byte_level_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-    special = {token["id"] for token in model["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if i not in special}
-    ends = np.zeros(max(ranks.values()) + 2, bool)
+    special = {token["content"]: token["id"] for token in model["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    ends = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)
     for token, i in ranks.items():
         ends[i] = token.endswith((b".", b"!", b"?", b"\n"))
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ends
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special), ends
 
 
 def token_ids(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
-    """Ids of the whole text, tokenized piece by piece."""
+    """Ids of the whole text, tokenized piece by piece; a special token's name in the text is that token."""
     parts, at = [], 0
     while at < len(text):
         cut = _SAFE.search(text, at + PIECE) if len(text) - at > PIECE else None
         end = cut.start() if cut else len(text)
-        parts.append(np.array(encoding.encode_ordinary(text[at:end]), np.uint32))
+        parts.append(np.array(encoding.encode(text[at:end], allowed_special="all"), np.uint32))
         at = end
     return np.concatenate([*parts, np.array([END_OF_DOCUMENT], np.uint32)])
 

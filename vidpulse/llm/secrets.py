@@ -30,6 +30,8 @@ _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
 #: Most documents the model is fitted on.
 SAMPLE_DOCUMENTS = 600
+#: Longest text to learn from, in characters, and shortest part of a secret worth reporting by itself.
+SAMPLE_LENGTH, SHORTEST = 20_000, 6
 OUTSIDE, BEGIN, INSIDE = range(3)
 _SHAPES, _PREVIOUS, _NEXT = 2048, 4096, 1024
 _SIZES = (_SHAPES, 4, _PREVIOUS, _NEXT, _SHAPES, 4)
@@ -216,13 +218,33 @@ def decode(emit: np.ndarray, docs: np.ndarray, moves: np.ndarray) -> Iterator[tu
 
 
 def train(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:
-    """The model fitted on at most ``rows`` texts, half of them with a match of a pattern if there are so many."""
-    texts = docs.select("text").where("text is not null")
+    """The model fitted on at most ``rows`` texts, half of them with a match of a pattern if there are so many.
+
+    Texts are drawn by their hash, so equal tables give equal models, from those of up to ``SAMPLE_LENGTH`` characters.
+    """
+    texts = docs.select("text").where(F.length("text") <= SAMPLE_LENGTH)
     match = texts.where(F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}"))
-    sample = [*match.limit(rows // 2).collect(), *texts.limit(rows // 2).collect()]
+    drawn = F.xxhash64("text"), "text"
+    sample = [*match.orderBy(*drawn).limit(rows // 2).collect(), *texts.orderBy(*drawn).limit(rows // 2).collect()]
     return fit(*training_windows([row.text for row in sample]))
 
 
+def outside(spans: list[tuple[int, int]], found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of sorted, separate ``spans`` that no (start, kind, end) in ``found`` covers."""
+    covers, i = sorted((a, b) for a, _, b in found), 0
+    for at, end in spans:
+        while i < len(covers) and covers[i][1] <= at:
+            i += 1
+        for a, b in covers[i:]:
+            if a >= end:
+                break
+            if a > at:
+                yield at, a
+            at = max(at, b)
+        if at < end:
+            yield at, end
+
+
 def _scan(data: np.ndarray, offsets: np.ndarray, model: tuple[np.ndarray, np.ndarray]
           ) -> list[list[tuple[int, int, int]]]:
     """Sorted (start, kind, end) of the secrets in each document of a chunk."""
@@ -232,12 +254,13 @@ def _scan(data: np.ndarray, offsets: np.ndarray, model: tuple[np.ndarray, np.nda
     emit = np.zeros((len(starts), 3), np.float32)
     for column in features.T:
         emit += weights[column]
+    points = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # code points before each byte
+    tagged: dict[int, list[tuple[int, int]]] = {}
     for first, last in decode(emit, owners, moves):
-        doc = owners[first]
-        start = len(data[offsets[doc]:starts[first]].tobytes().decode())
-        end = start + len(data[starts[first]:ends[last]].tobytes().decode())
-        if all(end <= a or b <= start for a, kind, b in found[doc] if kind < 3):
-            found[doc].append((start, 3, end))
+        doc = int(owners[first])
+        tagged.setdefault(doc, []).append(tuple((points[[starts[first], ends[last]]] - points[offsets[doc]]).tolist()))
+    for doc, spans in tagged.items():
+        found[doc] = found[doc] + [(a, 3, b) for a, b in outside(spans, found[doc]) if b - a >= SHORTEST]
     return [sorted(spans) for spans in found]
 
 

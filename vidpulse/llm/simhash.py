@@ -172,7 +172,9 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Of rows that share that doc_id all stay; rows with a null doc_id stay.
+    Of rows that share that doc_id one stays. Rows without a doc_id are only compared with each other,
+    and one of each text stays.
     """
     kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id is null").dropDuplicates(["text"])))

@@ -14,12 +14,15 @@ from vidpulse.session import run_dir
 
 #: Shorter payloads are no revisits: a reference would not be much smaller.
 MIN_REVISIT_BYTES = 1000
+#: Tells readers that a revisit has the payload of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n"
 
 
 def record_id(page: Column) -> Column:
-    """The WARC record id of a page."""
-    return F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
+    """The WARC record id of a page; one without an id gets a random one."""
+    return F.concat(F.lit("<urn:"), F.coalesce(F.concat(F.lit("page:"), page.cast("string")),
+                                               F.concat(F.lit("uuid:"), F.uuid())), F.lit(">"))
 
 
 def header(name: str) -> Column:
@@ -33,7 +36,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
     ``path``/records has a header per row of ``pages``, ``path``/payloads the bytes of each distinct
     html text in UTF-8; a null text is an empty payload. Of equal payloads the row with the largest
-    page_id is the response, and the others are revisits that refer to it.
+    page_id is the response, and the others are revisits that refer to it. Repeated rows give repeated
+    records, pages without an id are never revisits, and an empty table gives an empty archive.
     """
     html = F.coalesce("html", F.lit(""))
     measured = materialize(pages.select(
@@ -52,6 +56,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
               F.lit(f"WARC-Date: {date}"),
               F.concat(F.lit("WARC-Target-URI: "), "url"),
               F.concat(F.lit("WARC-Payload-Digest: sha1:"), "sha1"),
+              F.when(F.col("revisit"), F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
               F.when(F.col("revisit"), F.concat(F.lit("WARC-Refers-To: "), record_id(F.col("keeper")))),
               F.lit("Content-Type: text/html; charset=utf-8"),
               F.concat(F.lit("Content-Length: "), F.when(F.col("revisit"), 0).otherwise(F.col("bytes")).cast("string"))]
