@@ -49,8 +49,7 @@ def fragments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: i
     count = len(data) - length + 1
     if count <= 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    at = np.arange(len(data) - ANCHOR + 1)
-    least = sliding_minimum(T.span_hashes(sums, at, at + ANCHOR), length - ANCHOR + 1)
+    least = sliding_minimum(T.rolling_hashes(sums, ANCHOR), length - ANCHOR + 1)
     steps = np.zeros(len(data) + 1, np.int32)
     long_enough = np.diff(offsets) >= length
     np.add.at(steps, offsets[:-1][long_enough], 1)
@@ -60,7 +59,9 @@ def fragments(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray, length: i
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     new = np.ones(len(places), bool)
     new[1:] = (np.diff(places) > 1) | (least[places[1:]] != least[places[:-1]])
-    new |= np.isin(places, offsets[:-1][long_enough])
+    begins = np.zeros(len(data), bool)
+    begins[offsets[:-1][long_enough]] = True
+    new |= begins[places]
     first = np.flatnonzero(new)
     return places[first], np.diff(np.append(first, len(places))) + length - 1, least[places[first]] >> np.uint64(16)
 
@@ -89,22 +90,33 @@ def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 def suffix_order(text: np.ndarray, depth: int = LENGTH + 1) -> np.ndarray:
-    """Suffixes sorted by at least their first ``depth`` bytes, by prefix doubling from 8 bytes on."""
+    """Suffixes sorted by at least their first ``depth`` bytes, by joining ranks from 8 bytes on.
+
+    Three ranks fit a 64-bit key while there are fewer than 2 ** 21, else two. Suffixes that are
+    equal so far may come in any order.
+    """
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
     key = np.zeros(len(text), np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i:i + len(text)]
-    reach = 8
-    while True:
-        order = np.argsort(key, kind="stable")
-        if reach >= depth:
-            return order
-        ranks = np.empty(len(text), np.uint64)
-        ranks[order] = np.cumsum(np.concatenate([[True], np.diff(key[order]) != 0])).astype(np.uint64)
-        after = np.zeros(len(text), np.uint64)
-        after[:-reach] = ranks[reach:]
-        key = ranks << np.uint64(32) | after
-        reach *= 2
+    order, reach = np.argsort(key).astype(np.int32), 8
+    new = np.append(True, np.diff(key[order]) != 0)
+    while reach < depth:
+        rank = np.cumsum(new).astype(np.uint64)
+        parts, bits = (3, np.uint64(21)) if rank[-1] < 1 << 21 else (2, np.uint64(32))
+        ranks = np.zeros(len(text) + (parts - 1) * reach, np.uint64)
+        ranks[order] = rank
+        # a suffix that differs from both neighbours has its place
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        suffixes = order[tied]
+        key = rank[tied]
+        for part in range(1, parts):
+            key = key << bits | ranks[suffixes + part * reach]
+        within = np.argsort(key)
+        order[tied] = suffixes[within]
+        new[tied] = np.append(True, np.diff(key[within]) != 0)[:len(tied)]
+        reach *= parts
+    return order
 
 
 def common_prefix_borders(text: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -114,24 +126,30 @@ def common_prefix_borders(text: np.ndarray, order: np.ndarray, length: int = LEN
     """
     n = len(text)
     before = text[order - 1]  # the Burrows-Wheeler transform
-    to = np.empty(n, np.int64)  # where the suffix that starts one byte earlier is
-    stable = np.argsort(before, kind="stable")
-    to[stable] = np.arange(n)
+    to = np.empty(n, np.int32)  # where the suffix that starts one byte earlier is
+    stable = np.argsort(before, kind="stable").astype(np.int32)
+    to[stable] = np.arange(n, dtype=np.int32)
     same = before[stable][1:] == before[stable][:-1]
-    previous, following = np.full(n, -1), np.full(n, n)
+    previous, following = np.full(n, -1, np.int32), np.full(n, n, np.int32)
     previous[stable[1:][same]] = stable[:-1][same]
     following[stable[:-1][same]] = stable[1:][same]
-    within = before != END
+    # a byte that is not followed has no first and no last place
+    previous[before == END], following[before == END] = n, -1
     border = np.zeros(n + 1, bool)
     border[[0, n]] = True
-    first, last = np.array([0]), np.array([n - 1])
+    first, last = np.array([0], np.int32), np.array([n - 1], np.int32)
     for _ in range(length):
+        # most intervals soon hold one suffix, whose byte has its first and last place there
+        single = first == last
+        alone = first[single]
+        alone = to[alone[previous[alone] < alone]]
+        first, last = first[~single], last[~single]
         sizes = last - first + 1
-        member = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        follow = within[member]
+        member = np.repeat(first - (np.cumsum(sizes, dtype=np.int32) - sizes), sizes)
+        member += np.arange(len(member), dtype=np.int32)
         # of each byte before an interval, its first and last place give the extended interval
-        starts = to[member[follow & (previous[member] < np.repeat(first, sizes))]]
-        ends = to[member[follow & (following[member] > np.repeat(last, sizes))]]
+        starts = np.append(alone, to[member[previous[member] < np.repeat(first, sizes)]])
+        ends = np.append(alone, to[member[following[member] > np.repeat(last, sizes)]])
         starts.sort()
         ends.sort()
         new = ~border[ends + 1]
@@ -388,7 +406,7 @@ def _packed_texts(docs: DataFrame) -> DataFrame:
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [zstandard.compress((text.as_py() or "").encode(), 3) for text in batch.column(1)]
+            texts = [zstandard.compress((text.as_py() or "").encode(), 1) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
     packed = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, "doc_id bigint, packed binary")

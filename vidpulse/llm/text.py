@@ -91,6 +91,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+def rolling_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """:func:`span_hashes` of every span of ``length`` bytes."""
+    n = len(sums) - length
+    return mixed((sums[length:] - sums[:n]) * _power_tables(len(sums))[1][:n])
+
+
 def shingle_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive word hashes, over document bounds as well."""
     n = max(0, len(hashes) - length + 1)
