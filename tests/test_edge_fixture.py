@@ -54,9 +54,9 @@ def as_dict(df, key, value):
     return {r[key]: r[value] for r in df.collect()}
 
 
-@pytest.mark.parametrize("rows_per_split", [2_000_000, 1])
-def test_view_deltas_share_predecessor_on_ties(tables, rows_per_split):
-    d = series.view_deltas(tables["video_snapshots"], rows_per_split=rows_per_split)
+@pytest.mark.parametrize("range_hours", [168, 1])
+def test_view_deltas_share_predecessor_on_ties(tables, range_hours):
+    d = series.view_deltas(tables["video_snapshots"], range_hours=range_hours)
     assert as_dict(d, "id", "delta") == {2: 60, 3: 65, 4: -15, 5: 0, 6: 32, 8: 8}
     assert as_dict(d, "id", "prev_id") == {2: 1, 3: 1, 4: 3, 5: 4, 6: 5, 8: 7}
 

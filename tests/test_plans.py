@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_root
+from vidpulse.operators import series as operators
 from vidpulse.plans import catalog, channels, gains, metrics, series
 
 BATCH_JOBS = [series.view_deltas, series.late_readings, series.video_history, gains.hourly_view_gain,
@@ -40,9 +42,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_video_filter_reaches_the_scan(spark):
     df = series.view_deltas(spark, data_root("sf0.001")).filter("video_id = 'x'")
-    # The scans that read the readings themselves (with their ids) get the filter; the
-    # hot-key statistics scan is a count per video and may read all videos.
-    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet [id#" in line]
+    scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
     assert scans and all("(video_id#" in line and " = x)" in line for line in scans)
 
 
@@ -53,13 +53,25 @@ def test_top_k_is_limited_before_the_shuffle(spark):
 
 def test_as_of_join_shuffles_the_readings_once(spark):
     plan = plan_text(series.view_deltas(spark, data_root("sf0.001")))
-    # One full repartition on (video, split); the hot-split summary shuffles partial maxima only.
+    # One full repartition on (video, range); what is carried between ranges shuffles partial maxima only.
     full = [line for line in plan.splitlines() if "Exchange hashpartitioning(video_id" in line
-            and "_split" in line and "REPARTITION_BY_COL" in line]
+            and "_range" in line and "REPARTITION_BY_COL" in line]
     assert len(full) == 1, plan
     assert "partial_max" in plan
 
 
+def test_a_burst_of_readings_is_spread_over_tasks(spark):
+    # Readings made up for the test: one video read every second for a day, among others read daily.
+    df = spark.range(86_400).selectExpr("id", "'live' AS video_id", "timestamp_seconds(1710000000 + id) AS collected_at",
+                                        "id AS view_count")
+    quiet = spark.range(5_000).selectExpr("100000 + id AS id", "concat('v', id % 100) AS video_id",
+                                          "timestamp_seconds(1710000000 + id * 864) AS collected_at", "id AS view_count")
+    deltas = operators.view_deltas(df.unionByName(quiet), range_hours=1)
+    dealt = df.withColumn("_range", F.floor(F.unix_micros("collected_at") / F.lit(3_600_000_000)))
+    assert dealt.groupBy("_range").count().agg(F.max("count")).first()[0] == 3600
+    assert deltas.where("video_id = 'live'").agg(F.count("*"), F.min("delta"), F.max("delta")).first() == (86_399, 1, 1)
+
+
 def test_hot_video_join_is_split_by_adaptive_execution(spark):
     """With thresholds scaled down to the test data, the live stream's partition is split."""
     df = series.channel_view_gains(spark, data_root("sf0.01"))

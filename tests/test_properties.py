@@ -53,7 +53,7 @@ def test_input_order_changes_nothing(spark):
     channels, videos, vs = tables(spark)
     shuffled = vs.repartition(13, F.rand(seed=3)).sortWithinPartitions(F.desc("id"))
     a = gains.hourly_view_gain(channels, videos, series.view_deltas(vs)).collect()
-    b = gains.hourly_view_gain(channels, videos, series.view_deltas(shuffled, rows_per_split=300)).collect()
+    b = gains.hourly_view_gain(channels, videos, series.view_deltas(shuffled, range_hours=5)).collect()
     assert sorted(a) == sorted(b)
 
 
@@ -76,12 +76,12 @@ def test_upserts_are_idempotent(spark):
 def test_windowed_deltas_equal_full_history_deltas(spark):
     _, _, vs = tables(spark)
     full = series.view_deltas(vs)
-    for start, end, split in [("2024-03-25 00:00:00", "2024-04-01 00:00:00", 2_000_000),
-                              ("2024-02-10 06:00:00", "2024-02-11 06:00:00", 40),
-                              ("2023-01-01 00:00:00", "2024-01-02 00:00:00", 2_000_000)]:
+    for start, end, split in [("2024-03-25 00:00:00", "2024-04-01 00:00:00", 168),
+                              ("2024-02-10 06:00:00", "2024-02-11 06:00:00", 1),
+                              ("2023-01-01 00:00:00", "2024-01-02 00:00:00", 168)]:
         lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
         want = full.filter((F.col("collected_at") >= lo) & (F.col("collected_at") < hi))
-        got = series.view_deltas_in(vs, lo, hi, rows_per_split=split)
+        got = series.view_deltas_in(vs, lo, hi, range_hours=split)
         assert sorted(got.collect()) == sorted(want.collect())
 
 

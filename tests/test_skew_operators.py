@@ -1,8 +1,7 @@
 """The skew-safe operators against brute force on random small inputs.
 
-``prior_max`` splits keys with more than ``rows_per_split`` rows into time
-ranges; ``grouped_positions`` ranks across range partitions. Both must give
-exactly what a per-group scan in Python gives, however small the split size.
+``prior_max`` cuts keys into fixed ranges of their order; ``grouped_positions`` ranks across range partitions. Both must give
+exactly what a per-group scan in Python gives, however small the ranges.
 """
 
 from __future__ import annotations
@@ -34,11 +33,11 @@ def brute_prior_max(rows):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=rows_strategy, rows_per_split=st.sampled_from([1, 3, 1000]))
-def test_prior_max_matches_brute_force(spark, rows, rows_per_split):
+@given(rows=rows_strategy, width=st.sampled_from([1, 3, 1000]))
+def test_prior_max_matches_brute_force(spark, rows, width):
     data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "i int, k string, t long, v long")
-    got = prior_max(df, "k", "t", F.struct("t", "v"), "p", rows_per_split=rows_per_split)
+    got = prior_max(df, "k", "t", F.struct("t", "v"), "p", width=width)
     res = sorted((r.i, (r.p.t, r.p.v) if r.p is not None else None) for r in got.collect())
     assert res == brute_prior_max(rows)
 
@@ -67,17 +66,17 @@ def test_global_positions_without_groups(spark):
     assert all(r.pos == r.v + 1 for r in got.collect())
 
 
-@pytest.mark.parametrize("rows_per_split", [50, 500])
-def test_split_deltas_equal_sql(spark, rows_per_split):
-    """The hot live video is cut into many splits; the deltas must not change."""
+@pytest.mark.parametrize("range_hours", [1, 24])
+def test_split_deltas_equal_sql(spark, range_hours):
+    """The hot live video is cut into many ranges; the deltas must not change."""
     root = data_root("sf0.01")
     vs = spark.read.parquet(f"{root}/video_snapshots.parquet")
-    ok, msg = compare(series.view_deltas(vs, rows_per_split=rows_per_split), root, VIEW_DELTAS_SQL)
+    ok, msg = compare(series.view_deltas(vs, range_hours=range_hours), root, VIEW_DELTAS_SQL)
     assert ok, msg
 
 
 def test_split_late_readings_equal_sql(spark):
     root = data_root("sf0.01")
     vs = spark.read.parquet(f"{root}/video_snapshots.parquet")
-    ok, msg = compare(series.late_readings(vs, rows_per_split=40), root, LATE_READINGS_SQL)
+    ok, msg = compare(series.late_readings(vs, range_ids=40), root, LATE_READINGS_SQL)
     assert ok, msg

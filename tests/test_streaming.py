@@ -120,21 +120,14 @@ def test_collection_stream_has_complete_tables_after_every_batch(spark, tmp_path
         assert rows_of(collection.sync_report(spark, out), out_cols) == rows_of(report, out_cols)
 
 
-def test_latest_stream_on_rocksdb_state_store(spark, tmp_path):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        vs = io.read_table(spark, data_root("sf0.001"), "video_snapshots")
-        landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "latest"), str(tmp_path / "ckpt")
-        land(vs.filter(F.col("id") % 2 == 0), f"{landing}/b0")
-        latest.start_latest(spark, f"{landing}/*", table, ckpt).awaitTermination()
-        land(vs.filter(F.col("id") % 2 == 1), f"{landing}/b1")
-        latest.start_latest(spark, f"{landing}/*", table, ckpt).awaitTermination()
-        cols = ["video_id", "id", "collected_at", *series.VIDEO_COUNTERS]
-        assert rows_of(latest.read_latest(spark, table), cols) == rows_of(series.latest_video_snapshots(vs), cols)
-    finally:
-        if before is None:
-            spark.conf.unset(provider)
-        else:
-            spark.conf.set(provider, before)
+def test_the_latest_table_stays_one_version_of_one_row_per_video(spark, tmp_path):
+    vs = io.read_table(spark, data_root("sf0.001"), "video_snapshots")
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "latest"), str(tmp_path / "ckpt")
+    assert latest.read_latest(spark, table).isEmpty()
+    vs.repartition(12).write.parquet(landing)
+    latest.start_latest(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    current = latest.read_latest(spark, table)
+    cols = ["video_id", "id", "collected_at", *series.VIDEO_COUNTERS]
+    assert rows_of(current, cols) == rows_of(series.latest_video_snapshots(vs), cols)
+    # twelve batches later, a reader still scans only as many rows as there are videos
+    assert spark.read.parquet(*current.inputFiles()).count() == vs.select("video_id").distinct().count()

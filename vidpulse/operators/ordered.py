@@ -1,15 +1,14 @@
 """Per-key ordered operators that stay balanced when one key is huge.
 
 A window ``partitionBy(key)`` sends every row of a key to one task. One live
-stream can hold a large share of all readings, so the operators here split
-each *hot* key into contiguous ranges of its ordering column ("splits"), run
-the window within (key, split) and carry each split's result into the next
-through a per-split summary.
-
-Hot keys are found with one partial aggregation over (key, order). A key is hot
-when it has more than ``rows_per_split`` rows, so there are at most
-``rows / rows_per_split`` hot keys and at most ``2 * rows / rows_per_split``
-splits: both lists have a proven size bound and are broadcast.
+stream can hold a large share of all readings, so the operators here cut the
+rows of every key into fixed ranges of the ordering column, run the window
+within (key, range) and carry the result of the earlier ranges into each.
+
+The ranges are the same for all keys: no statistics are gathered first, no key
+is treated apart, and a filter on the key reaches every scan. What
+is carried is one row per key and range, an ordinary key's last readings of a
+week or so, and stays distributed.
 """
 
 from __future__ import annotations
@@ -17,98 +16,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a single (key, split) window partition should hold at most, roughly.
-ROWS_PER_SPLIT = 2_000_000
-
-_SPLIT = "_split"
-_LO = "_split_lo"
-_WIDTH = "_split_width"
-
-
-def hot_keys(df: DataFrame, key: str, order: str, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows, with the start and width of their splits.
-
-    One partial aggregation over (key, order); at most ``rows / rows_per_split``
-    rows come out, so the result is safe to broadcast.
-    """
-    stats = (df.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias(_LO), F.max(order).alias("_hi")))
-    return (stats.filter(F.col("_n") > F.lit(rows_per_split))
-                 .select(key, _LO,
-                         F.greatest(F.lit(1.0),
-                                    (F.col("_hi") - F.col(_LO) + F.lit(1)).cast("double")
-                                    * F.lit(float(rows_per_split)) / F.col("_n")).alias(_WIDTH)))
+_RANGE = "_range"
 
 
-def _split_number(order: str) -> Column:
-    split = F.when(F.col(_WIDTH).isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(order) - F.col(_LO)).cast("double") / F.col(_WIDTH)).cast("long") + F.lit(1))
-    return F.coalesce(split, F.lit(0)).cast("long")
+def prior_max(df: DataFrame, key: str, order: str, value: Column, out: str, *, width: int, distinct: bool = False
+              ) -> DataFrame:
+    """For each row, the max of ``value`` over rows of the same ``key`` with a strictly smaller ``order``.
 
+    Rows tied on ``order`` share one result. ``value`` may be a struct, which
+    makes this a backward as-of lookup: the max of ``struct(time, id, ...)`` is
+    the latest earlier row.
 
-def with_splits(df: DataFrame, key: str, order: str, rows_per_split: int = ROWS_PER_SPLIT,
-                hot: DataFrame | None = None) -> DataFrame:
-    """Add ``_split``: 0 for ordinary keys, a contiguous range number (from 1) for hot keys.
-
-    ``order`` must be a numeric column. Splits of one key cover increasing,
-    non-overlapping ranges of ``order``, each about ``rows_per_split`` rows
-    when the key's rows spread evenly over its range.
-    """
-    hot = hot if hot is not None else hot_keys(df, key, order, rows_per_split)
-    return (df.join(F.broadcast(hot), key, "left")
-              .withColumn(_SPLIT, _split_number(order))
-              .drop(_LO, _WIDTH))
-
-
-def prior_max(
-    df: DataFrame,
-    key: str,
-    order: str,
-    value: Column,
-    out: str,
-    *,
-    strict_range: bool = True,
-    distinct: bool = False,
-    rows_per_split: int = ROWS_PER_SPLIT,
-) -> DataFrame:
-    """For each row, the max of ``value`` over rows of the same ``key`` that come before it.
-
-    With ``strict_range`` the earlier rows are those with a strictly smaller
-    ``order`` (rows tied on ``order`` share one result); otherwise ``order``
-    must be unique per key and the earlier rows are the preceding ones.
-    ``value`` may be a struct, which makes this a backward as-of lookup: the
-    max of ``struct(time, id, ...)`` is the latest earlier row.
-
+    ``order`` is a whole number. One task handles the rows of a key within ``width`` of it,
+    so ``width`` should hold as many as it can sort, but several rows of an ordinary key.
     With ``distinct`` the input's exact duplicate rows are removed inside the
     same shuffle. The result keeps all input columns plus ``out``.
     """
-    cols = df.columns
-    hot = hot_keys(df, key, order, rows_per_split)
-    tagged = with_splits(df, key, order, hot=hot).withColumn("_v", value)
-    parted = tagged.repartition(key, _SPLIT)
+    ranged = df.withColumn(_RANGE, F.floor(F.col(order) / F.lit(width)).cast("bigint")).withColumn("_v", value)
+    parted = ranged.repartition(key, _RANGE)
     if distinct:
-        # Duplicates share key and order, hence the split: the partitioning above
+        # Duplicates share key and order, hence the range: the partitioning above
         # already co-locates them, so this adds no shuffle.
         parted = parted.distinct()
-
-    w = Window.partitionBy(key, _SPLIT).orderBy(F.col(order))
-    w = w.rangeBetween(Window.unboundedPreceding, -1) if strict_range else \
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    inside = parted.withColumn("_in", F.max("_v").over(w))
-
-    # Carry the max of all earlier splits of hot keys into each split. Only hot
-    # keys' rows take part, and they are combined per task before the shuffle;
-    # copies do not change a maximum, so no deduplication is needed here.
-    # The inner join keeps only hot keys' rows; with no hot key the build side is
-    # empty and adaptive execution skips this branch's scan altogether.
-    hot_rows = (df.join(F.broadcast(hot), key, "inner")
-                  .withColumn(_SPLIT, _split_number(order)).withColumn("_v", value))
-    summary = hot_rows.groupBy(key, _SPLIT).agg(F.max("_v").alias("_m"))
-    carry = summary.withColumn(
-        "_before",
-        F.max("_m").over(Window.partitionBy(key).orderBy(_SPLIT)
-                         .rowsBetween(Window.unboundedPreceding, -1)),
-    ).select(key, _SPLIT, "_before")
-
-    joined = inside.join(F.broadcast(carry), [key, _SPLIT], "left")
-    return joined.select(*cols, F.greatest(F.col("_in"), F.col("_before")).alias(out))
+    earlier = Window.partitionBy(key, _RANGE).orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
+    inside = parted.withColumn("_in", F.max("_v").over(earlier))
+    before = Window.partitionBy(key).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # Combined in each task before the shuffle; copies do not change a maximum.
+    carried = (ranged.groupBy(key, _RANGE).agg(F.max("_v").alias("_m"))
+               .select(key, _RANGE, F.max("_m").over(before).alias("_before")))
+    return inside.join(carried, [key, _RANGE]).select(*df.columns, F.greatest("_in", "_before").alias(out))

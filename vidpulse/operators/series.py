@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import columns as C
-from vidpulse.operators.ordered import ROWS_PER_SPLIT, prior_max
+from vidpulse.operators.ordered import prior_max
 
 VIDEO_COUNTERS = ["view_count", "like_count", "comment_count"]
 CHANNEL_COUNTERS = ["subscriber_count", "total_view_count", "video_count"]
 
+# Readings of one video that one task puts in order: a week's, or those among so many ids in a row.
+RANGE_HOURS, RANGE_IDS = 7 * 24, 1_000_000
+
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per reading id (rows sharing an id are exact copies)."""
@@ -43,7 +46,7 @@ def latest_channel_snapshots(cs: DataFrame) -> DataFrame:
     return latest_readings(cs, "channel_id", CHANNEL_COUNTERS)
 
 
-def view_deltas(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def view_deltas(vs: DataFrame, range_hours: int = RANGE_HOURS) -> DataFrame:
     """Views gained since each reading's predecessor.
 
     The predecessor is the same video's reading with the greatest
@@ -57,7 +60,7 @@ def view_deltas(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFram
                           F.unix_micros("collected_at").alias("_t")))
     prev = F.struct(F.col("_t"), F.col("id"), F.col("collected_at"), F.col("view_count"))
     paired = prior_max(readings, "video_id", "_t", prev, "_p", distinct=True,
-                       rows_per_split=rows_per_split)
+                       width=range_hours * 3_600_000_000)
     return (paired.filter(F.col("_p").isNotNull())
                   .select("id", "video_id", "collected_at",
                           F.col("_p.id").alias("prev_id"),
@@ -65,7 +68,7 @@ def view_deltas(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFram
                           (F.col("view_count") - F.col("_p.view_count")).alias("delta")))
 
 
-def view_deltas_in(vs: DataFrame, start: Column, end: Column, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def view_deltas_in(vs: DataFrame, start: Column, end: Column, range_hours: int = RANGE_HOURS) -> DataFrame:
     """``view_deltas`` of the readings with ``start <= collected_at < end`` only.
 
     The predecessor of a reading in the window is either in the window or the
@@ -79,7 +82,7 @@ def view_deltas_in(vs: DataFrame, start: Column, end: Column, rows_per_split: in
     baseline = latest_readings(older, "video_id", ["view_count"])
     cols = ["id", "video_id", "collected_at", "view_count"]
     both = inside.select(*cols).unionByName(baseline.select(*cols))
-    return view_deltas(both, rows_per_split).filter(F.col("collected_at") >= start)
+    return view_deltas(both, range_hours).filter(F.col("collected_at") >= start)
 
 
 def channel_view_gains(deltas: DataFrame, videos: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def counter_drops(deltas: DataFrame, videos: DataFrame) -> DataFrame:
                           (-F.col("delta")).alias("drop")))
 
 
-def late_readings(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+def late_readings(vs: DataFrame, range_ids: int = RANGE_IDS) -> DataFrame:
     """Readings that arrived after a newer reading of the same video.
 
     Arrival order is id order. ``newest_before`` is the greatest
@@ -111,7 +114,7 @@ def late_readings(vs: DataFrame, rows_per_split: int = ROWS_PER_SPLIT) -> DataFr
     """
     readings = vs.select("id", "video_id", "collected_at")
     seen = prior_max(readings, "video_id", "id", F.col("collected_at"), "newest_before",
-                     strict_range=True, distinct=True, rows_per_split=rows_per_split)
+                     distinct=True, width=range_ids)
     return (seen.filter(F.col("newest_before") > F.col("collected_at"))
                 .select("id", "video_id", "collected_at", "newest_before",
                         F.expr("(unix_micros(newest_before) - unix_micros(collected_at)) div 1000000")

@@ -28,21 +28,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for lineage cuts and job output.
 
     This is ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-    warehouse folder. On a cluster that must be set too: its default is a folder on
+    warehouse folder. On a cluster that must have been set: by default it is a folder on
     the driver's own disk, which executors cannot see, and raises an error.
     """
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
-        if value:
-            return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    key, conf = "spark.checkpoint.dir", spark.sparkContext.getConf()
+    checkpoint = spark.conf.get(key, None) or conf.get(key, None) or spark.sparkContext.getCheckpointDir()
+    return choose_folder(conf.get("spark.master", "local"), checkpoint, spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def choose_folder(master: str, checkpoint: str | None, warehouse: str) -> str:
+    """``checkpoint``, else ``warehouse`` unless it is a cluster's executors that cannot see it."""
     if checkpoint:
         return checkpoint.rstrip("/")
-    conf = spark.sparkContext.getConf()
-    if not conf.get("spark.master", "local").startswith("local") or "local-cluster" in conf.get("spark.master", ""):
-        if not conf.contains("spark.sql.warehouse.dir"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_cluster = not master.startswith("local") or master.startswith("local-cluster")
+    # a session without a configured warehouse has filled this in by itself
+    if on_cluster and warehouse.rstrip("/").endswith("/spark-warehouse") and warehouse.startswith(("file:", "/")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

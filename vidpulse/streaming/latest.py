@@ -1,24 +1,23 @@
 """Keep the newest reading per video (or channel) current as readings stream in.
 
-The stream is a stateful aggregation of ``max(struct(collected_at, id, ...))``
-per entity in update mode: each micro-batch emits only the entities whose
-newest reading changed. Arrival order does not matter and replays change
-nothing, because the maximum is idempotent, so no watermark is needed and no
-reading is dropped for being late. The state holds one row per entity.
-
-Each micro-batch's updates are written to their own folder (``epoch=<id>``)
-with overwrite, so a batch replayed after a restart rewrites the same files.
-Reading the table takes the maximum per entity over all epochs.
+Each micro-batch is reduced to the newest reading per entity and merged with the table so far
+into a new version, ``run=<number>``. Readers open the last finished version alone: one row per
+entity, however many batches there were. Arrival order does not matter, and a batch that is
+replayed after a restart changes nothing, because the maximum of what was seen stays the same. So
+no watermark and no state beside the table is needed, and no reading is dropped for being late.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse import schemas
 from vidpulse.operators.series import CHANNEL_COUNTERS, VIDEO_COUNTERS, latest_readings
+from vidpulse.sources.tables import finished_runs
 
 KINDS = {
     "video": ("video_id", VIDEO_COUNTERS, schemas.VIDEO_SNAPSHOTS),
@@ -26,16 +25,19 @@ KINDS = {
 }
 
 
-def latest_stream(readings: DataFrame, kind: str = "video") -> DataFrame:
-    """The streaming aggregation: newest reading per entity of ``readings``."""
+def _columns(kind: str) -> list[str]:
     key, counters, _ = KINDS[kind]
-    return latest_readings(readings, key, counters)
+    return [key, "id", "collected_at", *counters]
 
 
-def _write_epoch(table: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
-    return write
+def merge_batch(batch: DataFrame, table: str, kind: str = "video") -> None:
+    """Write a new version of ``table`` that holds the newest readings of the last version and ``batch``."""
+    spark, (key, counters, _) = batch.sparkSession, KINDS[kind]
+    versions = finished_runs(spark, table)
+    rows = batch.select(*_columns(kind))
+    if versions:
+        rows = rows.unionByName(spark.read.parquet(f"{table}/run={versions[-1]}"))
+    latest_readings(rows, key, counters).write.parquet(f"{table}/run={len(versions):08d}-{uuid.uuid4().hex[:8]}")
 
 
 def start_latest(spark: SparkSession, source: str, table: str, checkpoint: str, kind: str = "video",
@@ -51,18 +53,15 @@ def start_latest(spark: SparkSession, source: str, table: str, checkpoint: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = latest_stream(reader.parquet(source), kind)
-    writer = (stream.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_epoch(table)))
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, epoch_id: merge_batch(batch, table, kind)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "6 hours")
     return writer.start()
 
 
 def read_latest(spark: SparkSession, table: str, kind: str = "video") -> DataFrame:
-    """The current latest-reading table: the newest row per entity over all written epochs."""
-    key, counters, schema = KINDS[kind]
-    cols = [key, "id", "collected_at", *counters]
-    rows = spark.read.schema(T.StructType([schema[c] for c in cols])).parquet(table).select(*cols)
-    return latest_readings(rows, key, counters).select(*cols)
+    """The current latest-reading table: one row per entity."""
+    schema, versions = KINDS[kind][2], finished_runs(spark, table)
+    fields = T.StructType([schema[c] for c in _columns(kind)])
+    return spark.read.schema(fields).parquet(f"{table}/run={versions[-1]}") if versions else spark.createDataFrame([], fields)
