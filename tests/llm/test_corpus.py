@@ -87,6 +87,20 @@ def test_fingerprint_bits():
     assert simhash.fingerprint(hashes) == expected
 
 
+def test_fragments_are_compared_alike_in_parts_of_any_size(texts):
+    raw = [(text or "").encode() for text in texts.values()]
+    data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])
+    starts, sizes, anchors = suffix_dedup.fragments(data, offsets, suffix_dedup.T.prefix_hashes(data))
+    docs = np.searchsorted(offsets, starts, "right") - 1
+
+    def covered(part_bytes):
+        spans = suffix_dedup.compare_fragments(docs, starts - offsets[docs], anchors, sizes,
+                                               suffix_dedup.gather(data, starts, sizes), part_bytes)
+        return {(doc, at) for doc, start, end in spans.tolist() for at in range(start, end)}
+
+    assert covered(1) == covered(300) == covered(1 << 30) != set()
+
+
 def test_repeated_passages(docs, texts):
     found, seen = by_id(suffix_dedup.without_repeated_passages(docs)), set()
     for i, text in texts.items():

@@ -29,6 +29,8 @@ LENGTH, ANCHOR = 50, 20
 BUCKET_BYTES = 4 << 20
 #: An anchor with more fragments is dealt string by string; so many take about a third of a bucket.
 MANY_FRAGMENTS = 20_000
+#: Fragments are compared in parts of about so many bytes, whose suffix arrays stay in a core's cache.
+PART_BYTES = 1 << 18
 #: Ends a fragment in a joined text; no UTF-8 text has this byte.
 END = 0xFF
 
@@ -350,13 +352,14 @@ def _repeated(table: pa.Table) -> pa.Table:
             parts.append(_unpack(packed, n, _KINDS))
     if parts:
         docs, inner, anchors, sizes, data = (np.concatenate(x) for x in zip(*parts))
-        known.append(_compare(docs, inner.astype(np.int64), anchors, sizes.astype(np.int64), data))
+        known.append(compare_fragments(docs, inner.astype(np.int64), anchors, sizes.astype(np.int64), data))
     found = np.concatenate(known)
     return pa.table({name: found[:, i] for i, name in enumerate(("doc_id", "start", "end"))})
 
 
-def _compare(docs: np.ndarray, inner: np.ndarray, anchors: np.ndarray, sizes: np.ndarray, data: np.ndarray
-             ) -> np.ndarray:
+def compare_fragments(docs: np.ndarray, inner: np.ndarray, anchors: np.ndarray, sizes: np.ndarray, data: np.ndarray,
+                      part_bytes: int = PART_BYTES) -> np.ndarray:
+    """(document, start, end) of what the fragments share with one of a smaller document."""
     starts = np.cumsum(sizes) - sizes
     order = np.lexsort((docs, anchors))
     first = np.flatnonzero(np.diff(anchors[order].astype(np.int64), prepend=-1))
@@ -364,8 +367,16 @@ def _compare(docs: np.ndarray, inner: np.ndarray, anchors: np.ndarray, sizes: np
     shared = order[np.repeat(docs[order[first]] < docs[order[last]], last - first + 1)]
     if not len(shared):
         return np.empty((0, 3), np.int64)
-    data = gather(data, starts[shared], sizes[shared])
-    docs, inner, sizes = docs[shared], inner[shared], sizes[shared]
+    # equal strings have one anchor, so a part may end wherever the anchor changes
+    ends = np.cumsum(sizes[shared])
+    last = np.append(np.flatnonzero(np.diff(anchors[shared])), len(shared) - 1)
+    bounds = last[np.append(np.diff(ends[last] // part_bytes) > 0, True)] + 1
+    return np.concatenate([_compare_part(docs[x], inner[x], sizes[x], gather(data, starts[x], sizes[x]))
+                           for x in np.split(shared, bounds[:-1])])
+
+
+def _compare_part(docs: np.ndarray, inner: np.ndarray, sizes: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """(document, start, end) of the strings in the fragments that a smaller document has too."""
     starts = np.cumsum(sizes) - sizes
     # equal fragments are compared once, for the least document that has them
     ends = starts + sizes
