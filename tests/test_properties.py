@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from compare import data_root
@@ -137,3 +139,17 @@ def test_rebuild_equals_one_sync_at_a_time(spark):
     assert sorted(current["videos"].select(*v_cols).collect()) == sorted(at_once["videos"].select(*v_cols).collect())
     assert current["video_snapshots"].count() == at_once["video_snapshots"].count()
     assert current["channel_snapshots"].count() == at_once["channel_snapshots"].count()
+
+
+def test_similar_topics_whatever_the_number_of_videos(spark):
+    # made-up channels: "same" doubles the own channel's videos; two of four use "cook", three "all", one "cars"
+    tags = {"own": ["Cook", "all"], "same": [" cook ", "all"], "other": ["cars", "all"], "apart": ["boats"], "gone": ["cook"]}
+    channels = spark.createDataFrame([(c, c == "own", None) for c in ["own", "same", "other", "apart", "silent"]],
+                                     "channel_id string, is_my_channel boolean, created_at timestamp")
+    videos = spark.createDataFrame([(c, t) for c, t in tags.items() for _ in range(1 + (c == "same"))],
+                                   "channel_id string, tags array<string>")
+    rows = {r.channel_id: (r.shared_tags, round(r.similarity, 9)) for r in
+            metrics.suggest_competitors(channels, videos).collect()}
+    cook, common, cars = math.log(2), math.log(4 / 3), math.log(4)
+    other = common ** 2 / math.hypot(cook, common) / math.hypot(cars, common)
+    assert rows == {"same": (2, 1.0), "other": (1, round(other, 9)), "apart": (0, 0.0), "silent": (0, 0.0)}

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import compare, data_root
-from vidpulse.operators.ordered import prior_max
+from vidpulse.operators.ordered import nearby_max, prior_max
 from vidpulse.operators.ranking import grouped_positions
 from vidpulse.plans.series import LATE_READINGS_SQL, VIEW_DELTAS_SQL
 from vidpulse.operators import series
@@ -80,3 +80,28 @@ def test_split_late_readings_equal_sql(spark):
     vs = spark.read.parquet(f"{root}/video_snapshots.parquet")
     ok, msg = compare(series.late_readings(vs, range_ids=40), root, LATE_READINGS_SQL)
     assert ok, msg
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=rows_strategy, width=st.sampled_from([1, 4, 13, 100]))
+def test_nearby_max_equals_brute_force(spark, rows, width):
+    df = spark.createDataFrame([(i, k, t, v if v >= 0 else None) for i, (k, t, v) in enumerate(rows)],
+                               "n long, k string, t long, v long")
+    got = {r.n: (r.before, r.after) for r in nearby_max(df, "n", "k", "t", "v", width=width).collect()}
+
+    def greatest(key, first, last):
+        return max((v for k, t, v in rows if k == key and first <= t <= last and v >= 0), default=None)
+
+    assert got == {i: (greatest(k, t - width, t - 1), greatest(k, t + 1, t + width)) for i, (k, t, _) in enumerate(rows)}
+
+
+def test_only_dips_that_recover_in_time_are_repaired(spark):
+    # made-up counts by hour: a dip that recovers, its tie in time, a null, and a fall that lasts
+    counts = [(0, 100), (10, 90), (10, 95), (20, None), (58, 100), (60, 80), (107, 99), (109, 100)]
+    readings = spark.sql("SELECT id, 'v' AS video_id, timestamp_seconds(3600 * hour) AS collected_at, view_count, "
+                         "0L AS like_count, 0L AS comment_count FROM VALUES "
+                         + ", ".join(f"({i}L, {h}, CAST({'NULL' if n is None else n} AS BIGINT))"
+                                     for i, (h, n) in enumerate(counts)) + " AS r(id, hour, view_count)")
+    repaired = {r.id: (r.view_count, r.repaired) for r in series.repair_view_dips(readings.union(readings)).collect()}
+    assert repaired == {0: (100, False), 1: (100, True), 2: (100, True), 3: (None, False), 4: (100, False),
+                        5: (80, False), 6: (99, False), 7: (100, False)}

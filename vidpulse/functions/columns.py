@@ -227,3 +227,8 @@ def classify_ref(raw: ColumnOrName) -> tuple[Column, Column]:
 def concat_text(value: ColumnOrName, suffix: str) -> Column:
     """``value`` followed by the literal ``suffix``."""
     return F.concat(_col(value), F.lit(suffix))
+
+
+def clean_tags(tags: str) -> Column:
+    """The different tags of a video, without regard to case and outer spaces."""
+    return F.array_distinct(F.transform(tags, lambda x: F.lower(F.btrim(x, F.lit(" ")))))

@@ -45,3 +45,29 @@ def prior_max(df: DataFrame, key: str, order: str, value: Column, out: str, *, w
     carried = (ranged.groupBy(key, _RANGE).agg(F.max("_v").alias("_m"))
                .select(key, _RANGE, F.max("_m").over(before).alias("_before")))
     return inside.join(carried, [key, _RANGE]).select(*df.columns, F.greatest("_in", "_before").alias(out))
+
+
+def nearby_max(df: DataFrame, row: str, key: str, order: str, value: str, *, width: int) -> DataFrame:
+    """(row, before, after): per ``row``, the max of ``value`` over the rows of its ``key`` close to it in ``order``.
+
+    ``before`` covers the rows at most ``width`` earlier, ``after`` those at most ``width`` later; rows tied on
+    ``order`` are neither. Null values take no part. ``order`` is a whole number.
+
+    With ranges of ``width`` each, what lies before a row is the start of its own range and the end of the one
+    before. So each row also asks at ``order - width`` and ``order + width``, and running maxima from both
+    ends of each range answer: one task sees one range of a key, and no frame is scanned twice.
+    """
+    asks = F.explode(F.array(*[F.struct(F.lit(side).alias("side"), (F.col(order) + side * width).alias("at"))
+                               for side in (-1, 0, 1)]))
+    asked = df.select(row, key, F.col(order), F.col(value).alias("_v"), asks.alias("_ask")).select(
+        row, key, F.col("_ask.side").alias("_side"), F.col("_ask.at").alias("_at"),
+        F.when(F.col("_ask.side") == 0, F.col("_v")).alias("_v"),
+        F.floor(F.col("_ask.at") / F.lit(width)).cast("bigint").alias(_RANGE))
+    ranges = Window.partitionBy(key, _RANGE)
+    rising, falling = ranges.orderBy(F.col("_at")), ranges.orderBy(F.col("_at").desc())
+    up_to, below = (F.max("_v").over(rising.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -1))
+    down_to, above = (F.max("_v").over(falling.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -1))
+    side = F.col("_side")
+    found = asked.select(row, F.when(side == 0, below).when(side == -1, down_to).alias("before"),
+                         F.when(side == 0, above).when(side == 1, up_to).alias("after"))
+    return found.groupBy(row).agg(F.max("before").alias("before"), F.max("after").alias("after"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import columns as C
-from vidpulse.operators.ordered import prior_max
+from vidpulse.operators.ordered import nearby_max, prior_max
 
 VIDEO_COUNTERS = ["view_count", "like_count", "comment_count"]
 CHANNEL_COUNTERS = ["subscriber_count", "total_view_count", "video_count"]
@@ -159,3 +159,20 @@ def readings_per_day(vs: DataFrame) -> DataFrame:
     return (per_reading.groupBy("day")
                        .agg(F.count(F.lit(1)).alias("readings"),
                             F.approx_count_distinct("video_id", 0.01).alias("videos")))
+
+
+def repair_view_dips(readings: DataFrame, hours: int = 48) -> DataFrame:
+    """The readings, one per id, with view counts raised where they dip and recover; ``repaired`` tells which.
+
+    A count dips if it is below an earlier one of the last ``hours`` that the video reaches again within
+    ``hours``. It becomes the greatest earlier count of that time. Falls that last are left as they are, as
+    the platform may have removed views. All comparisons use the counts as read.
+    """
+    distinct = dedupe_readings(readings)
+    counted = distinct.where("view_count IS NOT NULL").select(
+        "id", "video_id", F.unix_micros("collected_at").alias("at"), "view_count")
+    near = nearby_max(counted, "id", "video_id", "at", "view_count", width=hours * 3_600_000_000)
+    dip = F.coalesce((F.col("view_count") < F.col("before")) & (F.col("after") >= F.col("before")), F.lit(False))
+    return distinct.join(near, "id", "left").select(
+        "id", "video_id", "collected_at", F.when(dip, F.col("before")).otherwise(F.col("view_count")).alias("view_count"),
+        "like_count", "comment_count", dip.alias("repaired"))

@@ -90,6 +90,12 @@ def scorecard_labels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
                        .alias("frequency_label"))
 
 
+def suggest_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """Every other channel with the tags it shares with the own channel and how similar its topics are."""
+    t = Tables(spark, root)
+    return metrics.suggest_competitors(t.channels, t.videos)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 AVG_VIEWS_PER_VIDEO_SQL = f"""
@@ -238,3 +244,20 @@ LEFT JOIN ({_newest_channel_reading_sql(_AS_OF)}) n ON n.channel_id = c.channel_
 LEFT JOIN ({_newest_channel_reading_sql(_AS_OF + " - INTERVAL 7 DAY")}) w ON w.channel_id = c.channel_id
 LEFT JOIN ({_newest_channel_reading_sql(_AS_OF + " - INTERVAL 30 DAY")}) m ON m.channel_id = c.channel_id
 """
+
+SUGGEST_COMPETITORS_SQL = f"""
+WITH own AS (SELECT coalesce((SELECT min(channel_id) FROM channels WHERE is_my_channel),
+                             (SELECT channel_id FROM ({LIST_CHANNELS_SQL}) WHERE position = 1)) AS id),
+t AS (SELECT DISTINCT video_id, channel_id, lower(trim(tag, ' ')) AS tag
+      FROM (SELECT video_id, channel_id, unnest(tags) AS tag FROM videos)),
+u AS (SELECT channel_id, tag, count(*) AS n FROM t
+      WHERE tag <> '' AND channel_id IN (SELECT channel_id FROM channels) GROUP BY ALL),
+w AS (SELECT channel_id, tag, n * ln((SELECT count(DISTINCT channel_id) FROM u) / count(*) OVER (PARTITION BY tag)) AS w
+      FROM u),
+m AS (SELECT tag, w FROM w WHERE channel_id = (SELECT id FROM own)),
+s AS (SELECT w.channel_id, count(m.tag) AS shared, sum(w.w * m.w) AS dot,
+             sqrt(sum(w.w * w.w)) * (SELECT sqrt(sum(w * w)) FROM m) AS length
+      FROM w LEFT JOIN m USING (tag) GROUP BY ALL)
+SELECT c.channel_id, coalesce(shared, 0) AS shared_tags, CASE WHEN length > 0 THEN coalesce(dot, 0) / length ELSE 0 END AS similarity
+FROM (SELECT DISTINCT channel_id FROM channels) c LEFT JOIN s USING (channel_id) WHERE c.channel_id <> (SELECT id FROM own)
+"""

@@ -77,6 +77,18 @@ def approx_active_videos(spark: SparkSession, root: str) -> DataFrame:
     return series.readings_per_day(Tables(spark, root).video_snapshots)
 
 
+def repair_view_dips(spark: SparkSession, root: str, hours: int = 48, out: str | None = None) -> DataFrame:
+    """Write the video readings with view counts repaired that dip and recover within ``hours``.
+
+    The hourly statistics count every recovery as views gained; over the repaired table they do not.
+    """
+    t = Tables(spark, root)
+    path = out or f"{run_dir(t.spark, 'repair_view_dips')}/video_snapshots"
+    repaired = series.repair_view_dips(t.video_snapshots, hours)
+    io.write_readings(repaired, path)
+    return t.spark.read.schema(repaired.schema).parquet(path).select(repaired.columns)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 DISTINCT_READINGS_SQL = """
@@ -155,3 +167,18 @@ SELECT CAST(timezone('UTC', collected_at) AS DATE) AS day, count(DISTINCT id) AS
        count(DISTINCT video_id) AS videos
 FROM video_snapshots GROUP BY 1
 """
+
+REPAIR_VIEW_DIPS_SQL = """
+WITH r AS (SELECT DISTINCT ON (id) * FROM video_snapshots),
+b AS (SELECT r.id, any_value(r.video_id) AS video_id, any_value(r.collected_at) AS at, any_value(r.view_count) AS n,
+             max(e.view_count) AS before
+      FROM r JOIN r e ON e.video_id = r.video_id AND e.collected_at < r.collected_at
+                     AND e.collected_at >= r.collected_at - INTERVAL 48 HOUR
+      GROUP BY r.id HAVING any_value(r.view_count) < max(e.view_count)),
+d AS (SELECT id, before FROM b WHERE EXISTS (
+        SELECT 1 FROM r l WHERE l.video_id = b.video_id AND l.collected_at > b.at
+                            AND l.collected_at <= b.at + INTERVAL 48 HOUR AND l.view_count >= b.before))
+SELECT r.id, video_id, collected_at, coalesce(d.before, view_count) AS view_count, like_count, comment_count,
+       d.id IS NOT NULL AS repaired
+FROM r LEFT JOIN d ON d.id = r.id
+"""

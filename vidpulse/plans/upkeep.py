@@ -97,8 +97,7 @@ def video_view_forecast(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per tag, without regard to case and outer spaces: videos, channels, views and engagement."""
     t = Tables(spark, root)
-    tags = F.array_distinct(F.transform("tags", lambda x: F.lower(F.btrim(x, F.lit(" ")))))
-    tagged = t.videos.select("video_id", F.explode(tags).alias("tag")).where("tag <> ''")
+    tagged = t.videos.select("video_id", F.explode(C.clean_tags("tags")).alias("tag")).where("tag <> ''")
     counted = t.catalog().select("video_id", "channel_id", "latest_views", "latest_likes", "latest_comments")
     views = F.sum("latest_views")
     rate = F.when(views != 0, (F.sum("latest_likes") + F.sum("latest_comments")) / views * 100).otherwise(0.0)
