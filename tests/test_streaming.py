@@ -73,6 +73,27 @@ def test_hourly_stream_ignores_readings_later_than_delay(spark, tmp_path):
     assert hourly.ignored_readings(spark, table) == 1
 
 
+def test_hourly_table_includes_readings_later_than_delay_in_the_end(spark, tmp_path):
+    # Readings made up for the test: a second span of older readings lands after the first, some of them twice.
+    t = dt.datetime(2024, 3, 1)
+    chans = spark.createDataFrame([("UCx", "UCx", "@x", "", "", "", True, t)], schemas.CHANNELS)
+    videos = spark.createDataFrame([(v, "UCx", v, "", "", None, t, 60, "", False, t) for v in "vw"], schemas.VIDEOS)
+    spans = [[(1, "v", 50, 100), (2, "v", 54, 140), (3, "w", 54, 7)], [(4, "v", 1, 10), (5, "v", 52, 130), (4, "v", 1, 10)],
+             [(6, "w", 2, 1), (7, "w", 60, 9), (2, "v", 54, 140)]]
+    landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "hourly"), str(tmp_path / "ckpt")
+    for n, span in enumerate(spans):
+        rows = [(i, v, t + dt.timedelta(hours=h), views, 0, 0) for i, v, h, views in span]
+        land(spark.createDataFrame(rows, schemas.VIDEO_SNAPSHOTS), f"{landing}/b{n}")
+        hourly.start_hourly_gain(spark, f"{landing}/*", videos, table, ckpt, delay="3 hours").awaitTermination()
+    cols = ["channel_id", "hour", "total_view_delta", "avg_view_delta"]
+    vs = spark.read.schema(schemas.VIDEO_SNAPSHOTS).parquet(f"{landing}/*")
+    batch = rows_of(gains.hourly_view_gain(chans, videos, series.view_deltas(vs)), cols)
+    for _ in range(2):
+        hourly.include_late_readings(spark, f"{landing}/*", videos, table)
+        assert rows_of(hourly.read_hourly_gain(spark, table, chans), cols) == batch
+    assert hourly.ignored_readings(spark, table) == 2
+
+
 def test_hourly_stream_corrects_a_late_reading_within_delay(spark, tmp_path):
     # Readings made up for the test: reading 3 lands after 2 but is older, so 2's delta changes.
     t = dt.datetime(2024, 3, 1)

@@ -1,183 +1,121 @@
 """Maintain the hourly view gain table incrementally from streaming readings.
 
-Readings arrive roughly in collection order, but a sync may land hours late.
-A reading whose ``collected_at`` is older than the watermark (the greatest
-time seen minus ``delay``) is ignored and counted. An accepted late reading
-changes its own delta and its successor's, so each video's state keeps the
-readings still inside the lateness window plus the last reading before it
-(the baseline of the next delta), without expiry.
-
-Every change is emitted as a signed contribution per (video, hour): when a
-delta is corrected, the old contribution is withdrawn and the new one added.
-The sink sums contributions per (channel, hour), so totals and counts are
-exact at every point, and the mean is computed when the table is read.
+Readings arrive roughly in collection order, but a sync may land hours late. An accepted late
+reading changes its own delta and its successor's, so the stream keeps as its state the readings
+of the last ``delay``, and each video's last reading before them (the baseline of its next delta)
+without expiry. Each micro-batch computes the deltas of the state with and without the new
+readings, and writes the difference as signed changes per (video, hour): totals and counts are exact
+at every point, and the mean is computed when the table is read. All of this is joins and windows
+over ranges of time, so a live stream with many readings is spread over tasks like any other.
+
+A reading older than the newest of earlier batches by more than ``delay`` is counted and set aside.
+:func:`include_late_readings` adds those to the table, once or from time to time.
+
+State, changes and late readings are kept per batch below the table's folder. A batch that is
+replayed after a restart starts from the state before it and writes the same files again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vidpulse import schemas
 from vidpulse.functions import columns as C
+from vidpulse.operators import series
 from vidpulse.operators.gains import hour_grid
 
 DEFAULT_DELAY = "48 hours"
 
-CONTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("video_id", T.StringType()),
-    T.StructField("hour", T.IntegerType()),
-    T.StructField("dsum", T.LongType()),
-    T.StructField("dn", T.LongType()),
-    T.StructField("ignored", T.LongType()),
-])
+READING = T.StructType([schemas.VIDEO_SNAPSHOTS[c] for c in ("id", "video_id", "collected_at", "view_count")])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("t", T.ArrayType(T.LongType())),
-    T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("views", T.ArrayType(T.LongType())),
-    T.StructField("emitted", T.ArrayType(T.LongType())),
-    T.StructField("base_t", T.LongType()),
-    T.StructField("base_id", T.LongType()),
-    T.StructField("base_view", T.LongType()),
-])
 
-_NONE = -1  # marks "no contribution emitted" in the state's emitted deltas
+def _counted(readings: DataFrame) -> DataFrame:
+    return readings.filter(F.col("view_count").isNotNull()).select(*READING.names)
 
 
-def _hour(micros: int) -> int:
-    return (micros // 3_600_000_000) % 24
+def _per_hour(readings: DataFrame, sign: int = 1) -> DataFrame:
+    """Sum and number of the non-negative deltas per (video, hour), times ``sign``."""
+    return (series.view_deltas(readings).filter(F.col("delta") >= 0)
+            .groupBy("video_id", C.hour_of_day("collected_at").alias("hour"))
+            .agg((sign * F.sum("delta")).alias("dsum"), (sign * F.count(F.lit(1))).alias("dn")))
 
 
-def _contributions(t: list[int], ids: list[int], views: list[int],
-                   base: tuple[int, int, int] | None) -> list[int]:
-    """Delta of each buffered reading against its strictly earlier predecessor.
+def _changes(*parts: DataFrame) -> DataFrame:
+    """The sum of signed contributions, without those that cancel out."""
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
+    return (both.groupBy("video_id", "hour").agg(F.sum("dsum").alias("dsum"), F.sum("dn").alias("dn"))
+                .filter((F.col("dsum") != 0) | (F.col("dn") != 0)))
+
+
+def _write_changes(changes: DataFrame, videos: DataFrame, table: str, batch: str) -> None:
+    owned = changes.join(videos.select("video_id", "channel_id"), "video_id", "left")
+    owned.write.mode("overwrite").parquet(f"{table}/changes/batch={batch}")
 
-    The predecessor is the latest reading (by time, then id) of the previous
-    distinct time, or ``base``; readings tied in time share it. Returns the
-    delta when it is >= 0, ``_NONE`` without predecessor and ``_NONE - 1``
-    for a negative delta (known, but no contribution).
-    """
-    order = sorted(range(len(t)), key=lambda i: (t[i], ids[i]))
-    out = [_NONE] * len(t)
-    prev_view = base[2] if base is not None else None
-    i = 0
-    while i < len(order):
-        j = i
-        while j < len(order) and t[order[j]] == t[order[i]]:
-            j += 1
-        for k in order[i:j]:
-            if prev_view is not None:
-                d = views[k] - prev_view
-                out[k] = d if d >= 0 else _NONE - 1
-        prev_view = views[order[j - 1]]
-        i = j
-    return out
-
-
-def update_video(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a video's new readings into its window, emitting signed contribution changes."""
-    video_id = key[0]
-    if state.exists:
-        s = state.get
-        t, ids, views, emitted = list(s[0]), list(s[1]), list(s[2]), list(s[3])
-        base = (s[4], s[5], s[6]) if s[4] is not None else None
-    else:
-        t, ids, views, emitted, base = [], [], [], [], None
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    known = set(ids) | ({base[1]} if base else set())
-    ignored = 0
-    for pdf in batches:
-        for ts, rid, v in zip(pdf["_t"].tolist(), pdf["id"].tolist(), pdf["view_count"].tolist()):
-            if rid in known:
-                continue
-            if watermark_us > 0 and ts < watermark_us:
-                ignored += 1
-                continue
-            known.add(rid)
-            t.append(int(ts))
-            ids.append(int(rid))
-            views.append(int(v))
-            emitted.append(_NONE)
-    fresh = _contributions(t, ids, views, base)
-    rows: dict[int, list[int]] = {}
-    for i in range(len(t)):
-        old, new = emitted[i], fresh[i]
-        if old == new:
-            continue
-        h = _hour(t[i])
-        acc = rows.setdefault(h, [0, 0])
-        if old >= 0:
-            acc[0] -= old
-            acc[1] -= 1
-        if new >= 0:
-            acc[0] += new
-            acc[1] += 1
-        emitted[i] = new
-    # Readings older than the watermark are final: keep only the newest as baseline.
-    keep = [i for i in range(len(t)) if watermark_us <= 0 or t[i] >= watermark_us]
-    kept = set(keep)
-    final = [i for i in range(len(t)) if i not in kept]
-    if final:
-        last = max(final, key=lambda i: (t[i], ids[i]))
-        if base is None or (t[last], ids[last]) > (base[0], base[1]):
-            base = (t[last], ids[last], views[last])
-    t, ids, views, emitted = ([x[i] for i in keep] for x in (t, ids, views, emitted))
-    state.update((t, ids, views, emitted, *(base if base else (None, None, None))))
-    out = [(video_id, h, a[0], a[1], 0) for h, a in rows.items() if a != [0, 0]]
-    if ignored:
-        out.append((video_id, None, 0, 0, ignored))
-    if out:
-        yield pd.DataFrame(out, columns=CONTRIBUTION_SCHEMA.names)
-
-
-def contribution_stream(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Signed (video, hour) contributions of a stream of video readings."""
-    r = (readings.filter(F.col("view_count").isNotNull())
-                 .select("id", "video_id", "collected_at", "view_count", F.unix_micros("collected_at").alias("_t"))
-                 .withWatermark("collected_at", delay))
-    return r.groupBy("video_id").applyInPandasWithState(
-        update_video, CONTRIBUTION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _write_epoch(table: str, videos: DataFrame):
-    owners = videos.select("video_id", "channel_id")
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        per = (batch.join(owners, "video_id", "left")
-                    .groupBy("channel_id", "hour")
-                    .agg(F.sum("dsum").alias("dsum"), F.sum("dn").alias("dn"), F.sum("ignored").alias("ignored")))
-        per.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
-    return write
+
+def _apply_batch(table: str, videos: DataFrame, delay: str):
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        spark, fresh = batch.sparkSession, _counted(batch)
+        time, oldest = F.unix_micros("collected_at"), F.unix_micros(F.max("collected_at") - F.expr(f"INTERVAL '{delay}'"))
+        state = spark.createDataFrame([], READING)
+        if epoch_id:
+            state = spark.read.schema(READING).parquet(f"{table}/state/batch={epoch_id - 1}")
+        since = state.agg(oldest).first()[0]
+        is_late = F.lit(False) if since is None else time < since
+        fresh.filter(is_late).write.mode("overwrite").parquet(f"{table}/late/batch={epoch_id}")
+        readings = state.unionByName(fresh.filter(~is_late))
+        _write_changes(_changes(_per_hour(readings), _per_hour(state, -1)), videos, table, str(epoch_id))
+        until = readings.agg(oldest).first()[0]
+        recent, older = readings.filter(time >= F.lit(until)), readings.filter(time < F.lit(until))
+        baseline = series.latest_readings(older, "video_id", ["view_count"]).select(*READING.names)
+        recent.distinct().unionByName(baseline).write.mode("overwrite").parquet(f"{table}/state/batch={epoch_id}")
+    return apply
 
 
 def start_hourly_gain(spark: SparkSession, source: str, videos: DataFrame, table: str, checkpoint: str,
                       delay: str = DEFAULT_DELAY, available_now: bool = True,
                       processing_time: str | None = None, max_files_per_trigger: int | None = None
                       ) -> StreamingQuery:
-    """Stream landed video readings in ``source`` into per-epoch hourly contributions at ``table``."""
+    """Stream landed video readings in ``source`` into hourly contributions at ``table``."""
     reader = spark.readStream.schema(schemas.VIDEO_SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = contribution_stream(reader.parquet(source), delay)
-    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_epoch(table, videos)))
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_apply_batch(table, videos, delay)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time or "6 hours")
     return writer.start()
 
 
+def _late(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(READING).parquet(f"{table}/late")
+
+
+def include_late_readings(spark: SparkSession, source: str, videos: DataFrame, table: str) -> None:
+    """Correct the table for the readings that came later than the allowed delay.
+
+    The videos that have such readings are computed anew from all that landed in ``source``. Call it while
+    the stream is stopped; doing it again changes nothing.
+    """
+    affected = _late(spark, table).select("video_id").distinct()
+    if affected.isEmpty():
+        return
+    landed = _counted(spark.read.schema(schemas.VIDEO_SNAPSHOTS).parquet(source)).join(affected, "video_id", "left_semi")
+    written = spark.read.parquet(f"{table}/changes").join(affected, "video_id", "left_semi").select(
+        "video_id", "hour", (-F.col("dsum")).alias("dsum"), (-F.col("dn")).alias("dn"))
+    _write_changes(_changes(_per_hour(landed), written), videos, table, f"late-{uuid.uuid4().hex}")
+
+
 def read_hourly_gain(spark: SparkSession, table: str, channels: DataFrame) -> DataFrame:
     """The hourly view gain table from the contributions written so far (24 rows per channel)."""
-    rows = spark.read.parquet(table)
-    sums = (rows.filter(F.col("hour").isNotNull() & F.col("channel_id").isNotNull())
-                .groupBy("channel_id", "hour").agg(F.sum("dsum").alias("_t"), F.sum("dn").alias("_n")))
+    sums = (spark.read.parquet(f"{table}/changes").filter(F.col("channel_id").isNotNull())
+                 .groupBy("channel_id", "hour").agg(F.sum("dsum").alias("_t"), F.sum("dn").alias("_n")))
     n = F.coalesce(F.col("_n"), F.lit(0))
     return (hour_grid(channels).join(sums, ["channel_id", "hour"], "left")
             .select("channel_id", "hour", C.hour_label("hour").alias("hour_label"),
@@ -186,5 +124,5 @@ def read_hourly_gain(spark: SparkSession, table: str, channels: DataFrame) -> Da
 
 
 def ignored_readings(spark: SparkSession, table: str) -> int:
-    """Readings the stream ignored for arriving later than the allowed delay."""
-    return spark.read.parquet(table).agg(F.coalesce(F.sum("ignored"), F.lit(0))).first()[0]
+    """Readings that arrived later than the allowed delay; the stream itself leaves them out."""
+    return _late(spark, table).select("id").distinct().count()
