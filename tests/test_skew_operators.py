@@ -105,3 +105,14 @@ def test_only_dips_that_recover_in_time_are_repaired(spark):
     repaired = {r.id: (r.view_count, r.repaired) for r in series.repair_view_dips(readings.union(readings)).collect()}
     assert repaired == {0: (100, False), 1: (100, True), 2: (100, True), 3: (None, False), 4: (100, False),
                         5: (80, False), 6: (99, False), 7: (100, False)}
+
+
+def test_histories_hold_each_reading_once_and_count_from_the_oldest(spark):
+    # made-up readings, every one stored three times, two of them tied in time
+    readings = spark.sql("SELECT id, 'v' AS video_id, timestamp_seconds(id DIV 2 * 60) AS collected_at, id AS view_count, "
+                         "0L AS like_count, 0L AS comment_count FROM range(1, 8) LATERAL VIEW explode(array(1, 2, 3)) AS copy")
+    for newest, ids in ((False, [1, 2, 3]), (True, [5, 6, 7])):
+        history = series.reading_history(readings, "video_id", series.VIDEO_COUNTERS, 3, newest)
+        assert [(r.rank, r.id) for r in history.orderBy("rank").collect()] == list(enumerate(ids, 1))
+        plan = history._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" not in plan  # ranking sorts the readings once; no table of them is held beside it
