@@ -116,3 +116,9 @@ def test_histories_hold_each_reading_once_and_count_from_the_oldest(spark):
         assert [(r.rank, r.id) for r in history.orderBy("rank").collect()] == list(enumerate(ids, 1))
         plan = history._jdf.queryExecution().optimizedPlan().toString()
         assert "Aggregate" not in plan  # ranking sorts the readings once; no table of them is held beside it
+
+
+def test_late_readings_drop_copies_by_the_sort_that_ranks_them(spark):
+    readings = spark.read.parquet(f"{data_root('sf0.001')}/video_snapshots.parquet")
+    plan = series.late_readings(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1  # the greatest time per video and range
