@@ -118,6 +118,12 @@ def test_histories_hold_each_reading_once_and_count_from_the_oldest(spark):
         assert "Aggregate" not in plan  # ranking sorts the readings once; no table of them is held beside it
 
 
+def test_dips_are_found_with_one_shuffle_of_the_readings(spark):
+    readings = spark.read.parquet(f"{data_root('sf0.001')}/video_snapshots.parquet")
+    plan = series.repair_view_dips(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "Join" not in plan and "Aggregate" not in plan
+
+
 def test_late_readings_drop_copies_by_the_sort_that_ranks_them(spark):
     readings = spark.read.parquet(f"{data_root('sf0.001')}/video_snapshots.parquet")
     plan = series.late_readings(readings)._jdf.queryExecution().optimizedPlan().toString()
