@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from compare import compare, data_root
+from vidpulse.operators.channels import orphan_readings
 from vidpulse.operators.ordered import nearby_max, prior_max
 from vidpulse.operators.ranking import grouped_positions
 from vidpulse.plans.series import LATE_READINGS_SQL, VIEW_DELTAS_SQL
@@ -124,6 +125,19 @@ def test_dips_are_found_with_one_shuffle_of_the_readings(spark):
     assert plan.count("RepartitionByExpression") == 1 and "Join" not in plan and "Aggregate" not in plan
 
 
+def test_orphan_readings_are_counted_once_without_a_table_of_their_ids(spark):
+    # made-up readings: video b has no row of its own, and one of its readings is stored twice
+    times = "timestamp_seconds(id) AS collected_at"
+    videos, channels = spark.sql("SELECT 'a' AS video_id"), spark.sql("SELECT 'c' AS channel_id")
+    vs = spark.sql(f"SELECT *, {times} FROM VALUES (1L, 'a'), (2L, 'b'), (2L, 'b'), (3L, 'b') AS r(id, video_id)")
+    cs = spark.sql(f"SELECT *, {times} FROM VALUES (1L, 'c') AS r(id, channel_id)")
+    found = orphan_readings(videos, vs, channels, cs)
+    assert [(r.entity_type, r.entity_id, r.readings) for r in found.collect()] == [("video", "b", 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [video_id" in plan and ", id" not in "".join(
+        line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line)
+
+
 def test_late_readings_drop_copies_by_the_sort_that_ranks_them(spark):
     readings = spark.read.parquet(f"{data_root('sf0.001')}/video_snapshots.parquet")
     plan = series.late_readings(readings)._jdf.queryExecution().optimizedPlan().toString()
