@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from compare import data_root
 from vidpulse.operators import series as operators
+from vidpulse.operators.channels import resolve_channels
 from vidpulse.plans import catalog, channels, gains, metrics, series
+from vidpulse.plans.common import Tables
 
 BATCH_JOBS = [series.view_deltas, series.late_readings, series.video_history, gains.hourly_view_gain,
               gains.channel_gain_leaderboard, gains.top_gaining_videos, catalog.video_page,
@@ -93,3 +95,18 @@ def test_hot_video_join_is_split_by_adaptive_execution(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_requested_catalogues_reduce_readings_before_the_shuffle(spark):
+    t = Tables(spark, data_root("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many requested videos
+        known = resolve_channels(t.channels, t.channel_requests, "export").filter("channel_id IS NOT NULL")
+        plan = plan_text(channels.requested_catalogues(t, known))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "like_count" in line)
+    shuffle = max(i for i in range(scan) if "Exchange" in lines[i])
+    assert any("partial_max" in line for line in lines[shuffle:scan]), plan
